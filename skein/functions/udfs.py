@@ -42,15 +42,14 @@ def mask_text(text: str | None, keep: int = 4) -> str | None:
     return "*" * (n - keep) + text[n - keep :]
 
 
-@pandas_udf("string")
-def mask_token(tokens: pd.Series) -> pd.Series:
-    """Masks tokens before they are shown; callable from SQL as ``mask_token``."""
+def mask_tokens(tokens: pd.Series) -> pd.Series:
+    """Masks a batch of tokens before they are shown."""
     return tokens.map(mask_text, na_action="ignore")
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Register the scalar functions of this module for SQL."""
-    spark.udf.register("mask_token", mask_token)
+    """Register the scalar functions of this module for SQL: ``mask_token(text)``."""
+    spark.udf.register("mask_token", pandas_udf(mask_tokens, "string"))
 
 
 def token_mask_udf(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +138,9 @@ def split_statements(text: str | None) -> list[str]:
     return [p.strip() for p in pieces if p.strip()]
 
 
-@udtf(returnType="stmt_no: int, statement: string, first_word: string", useArrow=True)
+STATEMENTS_SCHEMA = "stmt_no: int, statement: string, first_word: string"
+
+
 class Statements:
     """One row per statement of an instruction: number from 1, text and first word."""
 
@@ -150,7 +151,7 @@ class Statements:
 
 def instruction_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct instruction split into its statements by a table function."""
-    spark.udtf.register("statements", Statements)
+    spark.udtf.register("statements", udtf(Statements, returnType=STATEMENTS_SCHEMA, useArrow=True))
     requests = load(spark, folder, "instructions").distinct()
     return spark.sql(
         "SELECT r.request_id, s.stmt_no, s.statement, s.first_word "
@@ -218,3 +219,29 @@ def file_line_stats_grouped(spark: SparkSession, folder: str, chunk_lines: int =
         "path", "lines", "blank_lines", "crlf_lines", "longest_line", "max_line_no",
         (F.col("max_line_no") - F.col("min_line_no") + 1 - F.col("distinct_no")).alias("gaps"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+TOKEN_MASK_DUCKDB = """
+SELECT request_id,
+       CASE WHEN token IS NULL THEN NULL
+            WHEN length(token) <= 4 THEN repeat('*', length(token))
+            ELSE repeat('*', length(token) - 4) || right(token, 4) END AS masked
+FROM instructions
+"""
+
+USER_MEDIAN_TAKE_DUCKDB = """
+SELECT user_name, median(take_time) AS median_take
+FROM (SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) = 'FINISH' AND take_time IS NOT NULL)
+GROUP BY user_name
+"""
+
+FILE_LINE_STATS_DUCKDB = r"""
+SELECT path, count(*) AS lines, count_if(regexp_full_match(line, '[ \t\r]*')) AS blank_lines,
+       count_if(ends_with(line, chr(13))) AS crlf_lines, CAST(max(length(line)) AS INTEGER) AS longest_line,
+       max(line_no) AS max_line_no, max(line_no) - min(line_no) + 1 - count(DISTINCT line_no) AS gaps
+FROM text_lines GROUP BY path
+"""

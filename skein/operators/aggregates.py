@@ -202,3 +202,91 @@ def index_term_frequency(spark: SparkSession, folder: str) -> DataFrame:
     terms = terms.where(F.col("term") != "")
     per_doc = terms.groupBy("_index", "_id", "term").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("_index", "term").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("occurrences"))
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+FINAL_ROWS_DUCKDB = "(SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) IN ('FINISH', 'ERROR'))"
+ENGINE_DUCKDB = "regexp_extract(job_id, '^(.*)_', 1)"
+
+USER_JOB_STATS_DUCKDB = f"""
+SELECT user_name, count(*) AS jobs, sum(take_time) AS total_take, avg(take_time) AS avg_take,
+       min(take_time) AS min_take, max(take_time) AS max_take,
+       min(start_time) AS first_start, max(start_time) AS last_start
+FROM {FINAL_ROWS_DUCKDB} GROUP BY user_name HAVING count(*) >= 5
+"""
+
+ENGINE_DISTINCT_USERS_DUCKDB = f"""
+SELECT {ENGINE_DUCKDB} AS engine_info, count(DISTINCT user_name) AS users, count(DISTINCT job_id) AS jobs,
+       sum(DISTINCT take_time) AS distinct_take_sum
+FROM job_events GROUP BY 1
+"""
+
+TAKE_TIME_PERCENTILES_DUCKDB = f"""
+SELECT {ENGINE_DUCKDB} AS engine_info, count(*) AS n,
+       quantile_cont(take_time, 0.5) AS p50, quantile_cont(take_time, 0.9) AS p90, quantile_cont(take_time, 0.99) AS p99
+FROM (SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) = 'FINISH' AND take_time IS NOT NULL)
+GROUP BY 1
+"""
+
+TAKE_TIME_MOMENTS_DUCKDB = f"""
+WITH f AS (
+  SELECT mode, CAST(take_time AS DOUBLE) AS x, CAST(length(data) AS DOUBLE) AS y
+  FROM {FINAL_ROWS_DUCKDB} WHERE take_time IS NOT NULL
+), m AS (SELECT mode, avg(x) AS mx FROM f GROUP BY mode),
+c AS (
+  SELECT f.mode, count(*) AS n, sum(power(x - mx, 2)) AS m2, sum(power(x - mx, 3)) AS m3, sum(power(x - mx, 4)) AS m4,
+         stddev_samp(x) AS sd, var_pop(x) AS vp, corr(x, y) AS r, covar_samp(x, y) AS cv
+  FROM f JOIN m USING (mode) GROUP BY f.mode
+)
+SELECT mode, n, sd AS stddev_samp, vp AS var_pop,
+       CASE WHEN m2 = 0 THEN NULL ELSE sqrt(n) * m3 / sqrt(m2 * m2 * m2) END AS skewness,
+       CASE WHEN m2 = 0 THEN NULL ELSE n * m4 / (m2 * m2) - 3 END AS kurtosis,
+       CASE WHEN isnan(r) THEN NULL ELSE r END AS corr, cv AS covar_samp
+FROM c
+"""
+
+GROUP_JOB_LISTS_DUCKDB = """
+SELECT group_id, list_sort(list_distinct(list(job_id))) AS job_ids,
+       list_sort(list_distinct(list(job_status))) AS statuses, count(*) AS n_records
+FROM job_events GROUP BY group_id
+"""
+
+FINAL_DIMS_DUCKDB = f"""
+(SELECT {ENGINE_DUCKDB} AS engine_info, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day,
+        upper(trim(job_status)) AS status, mode, success, take_time, user_name, data_type
+ FROM {FINAL_ROWS_DUCKDB})
+"""
+
+JOB_ROLLUP_DUCKDB = f"""
+SELECT engine_info, day, status,
+       CAST(grouping(engine_info) + grouping(day) + grouping(status) AS INTEGER) AS level, count(*) AS jobs
+FROM {FINAL_DIMS_DUCKDB} GROUP BY ROLLUP (engine_info, day, status)
+"""
+
+JOB_CUBE_DUCKDB = f"""
+SELECT mode, status, success, CAST(grouping(mode, status, success) AS INTEGER) AS gid,
+       count(*) AS jobs, sum(take_time) AS total_take
+FROM {FINAL_DIMS_DUCKDB} GROUP BY CUBE (mode, status, success)
+"""
+
+JOB_GROUPING_SETS_DUCKDB = f"""
+SELECT user_name, data_type, CAST(grouping(user_name, data_type) AS INTEGER) AS gid, count(*) AS jobs
+FROM {FINAL_DIMS_DUCKDB} GROUP BY GROUPING SETS ((user_name), (data_type), ())
+"""
+
+STATUS_PIVOT_DUCKDB = f"""
+SELECT engine_info, count_if(status = 'FINISH') AS finish, count_if(status = 'ERROR') AS error
+FROM {FINAL_DIMS_DUCKDB} GROUP BY engine_info
+"""
+
+DOC_ORDER_VALUE_DUCKDB = """
+WITH o AS (SELECT _id, profile.city AS city, unnest(orders) AS o FROM doc_store)
+SELECT city, count(DISTINCT _id) AS customers, count(*) AS orders,
+       sum(o.total) FILTER (WHERE o.total > 0) AS gross,
+       coalesce(sum(o.total) FILTER (WHERE o.total < 0), 0.0) AS refunds,
+       sum(o.total) FILTER (WHERE o.total > 0) + coalesce(sum(o.total) FILTER (WHERE o.total < 0), 0.0) AS net
+FROM o GROUP BY city
+"""

@@ -297,3 +297,107 @@ def file_path_union(spark: SparkSession, folder: str) -> DataFrame:
 def file_path_union_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """The same union with repeats removed."""
     return file_path_union(spark, folder).distinct()
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+JOB_ID_PROJECTION_DUCKDB = r"""
+SELECT job_id, split_part(job_id, ':', 1) AS host,
+       TRY_CAST(NULLIF(regexp_extract(job_id, ':([0-9]+)_[^_]*$', 1), '') AS INTEGER) AS port,
+       TRY_CAST(NULLIF(regexp_extract(job_id, '_([0-9]+)$', 1), '') AS BIGINT) AS seq,
+       upper(trim(job_status)) AS status, CAST(take_time AS DOUBLE) / 60.0 AS take_minutes,
+       CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS started
+FROM job_events
+"""
+
+INSTRUCTION_FILTER_DUCKDB = r"""
+SELECT request_id, command_mode, engine_id FROM instructions
+WHERE lower(trim(command_mode)) IN ('sql', 'code')
+  AND sent_at BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-15 23:59:59.999999+00'
+  AND (instruction LIKE '%saveAsTextFile%' OR regexp_matches(instruction, 'insert\s+overwrite', 'i'))
+  AND engine_id IS NOT NULL
+"""
+
+JOB_NULL_CLEANUP_DUCKDB = """
+SELECT job_id, request_id, coalesce(user_name, 'unknown') AS user_name,
+       coalesce(NULLIF(trim(hdfs_path), ''), 'none') AS hdfs_path, coalesce(take_time, 0) AS take_time,
+       CASE job_status WHEN 'finish' THEN 'FINISH' WHEN 'error' THEN 'ERROR' ELSE job_status END AS job_status
+FROM job_events WHERE request_id IS NOT NULL
+"""
+
+REQUEST_JOB_INNER_JOIN_DUCKDB = """
+SELECT r.request_id, r.sent_at, r.user_name, j.job_id, j.job_status, j.event_time
+FROM (SELECT DISTINCT * FROM instructions) r JOIN (SELECT DISTINCT * FROM job_events) j ON r.request_id = j.request_id
+"""
+
+REQUEST_JOB_FULL_JOIN_DUCKDB = """
+SELECT r.request_id AS req_request_id, j.job_id, j.request_id AS job_request_id
+FROM (SELECT DISTINCT request_id FROM instructions) r
+FULL OUTER JOIN (SELECT DISTINCT job_id, request_id FROM job_events) j ON r.request_id = j.request_id
+"""
+
+REQUESTS_WITH_JOBS_DUCKDB = """
+SELECT request_id, sent_at, user_name FROM instructions i
+WHERE EXISTS (SELECT 1 FROM job_events j WHERE j.request_id = i.request_id)
+"""
+
+REQUESTS_WITHOUT_JOBS_DUCKDB = """
+SELECT request_id, sent_at, engine_id, user_name FROM instructions i
+WHERE NOT EXISTS (SELECT 1 FROM job_events j WHERE j.request_id = i.request_id)
+"""
+
+JOB_ENGINE_JOIN_DUCKDB = """
+SELECT j.job_id, j.job_status, e.engine_id, e.tag, e.actors
+FROM job_events j LEFT JOIN engines e ON e.engine_info = regexp_extract(j.job_id, '^(.*)_', 1)
+"""
+
+ENGINE_STATUS_GRID_DUCKDB = """
+WITH s(status) AS (VALUES ('FINISH'), ('ERROR')),
+j AS (SELECT DISTINCT * FROM job_events)
+SELECT e.engine_id, e.engine_info, s.status,
+       (SELECT count(*) FROM j WHERE starts_with(j.job_id, e.engine_info || '_')
+                                 AND upper(trim(j.job_status)) = s.status) AS jobs
+FROM engines e CROSS JOIN s
+"""
+
+CONCURRENT_JOB_PAIRS_DUCKDB = """
+WITH f AS (
+  SELECT DISTINCT * FROM job_events
+  WHERE upper(trim(job_status)) IN ('FINISH', 'ERROR') AND take_time IS NOT NULL
+), one AS (
+  SELECT * FROM (
+    SELECT job_id, start_time, take_time,
+           row_number() OVER (PARTITION BY job_id ORDER BY event_time DESC, take_time DESC, start_time DESC) AS rn
+    FROM f) WHERE rn = 1
+), iv AS (
+  SELECT regexp_extract(job_id, '^(.*)_', 1) AS engine_info, job_id,
+         epoch_us(start_time) AS s, epoch_us(start_time) + take_time * 1000000 AS e
+  FROM one
+)
+SELECT a.engine_info, a.job_id AS job_a, b.job_id AS job_b,
+       (least(a.e, b.e) - greatest(a.s, b.s)) / 1e6 AS overlap_seconds
+FROM iv a JOIN iv b ON a.engine_info = b.engine_info AND a.job_id < b.job_id
+ AND greatest(a.s, b.s) < least(a.e, b.e)
+"""
+
+USERS_IN_BOTH_DUCKDB = "SELECT user_name FROM instructions INTERSECT SELECT user_name FROM job_events"
+
+USERS_WITHOUT_JOBS_DUCKDB = "SELECT user_name FROM instructions EXCEPT SELECT user_name FROM job_events"
+
+USERS_WITHOUT_JOBS_NOT_IN_DUCKDB = """
+SELECT DISTINCT user_name FROM instructions
+WHERE user_name IS NOT NULL AND user_name NOT IN (SELECT user_name FROM job_events)
+"""
+
+FILE_PATH_UNION_DUCKDB = """
+SELECT 'job' AS source, trim(hdfs_path) AS path FROM job_events
+WHERE hdfs_path IS NOT NULL AND trim(hdfs_path) <> ''
+UNION ALL
+SELECT 'input' AS source, path FROM (SELECT DISTINCT path FROM text_lines)
+"""
+
+INSTRUCTIONS_SINCE_DUCKDB = """
+SELECT * FROM instructions WHERE sent_at >= TIMESTAMPTZ '2024-03-10 00:00:00+00'
+"""

@@ -159,3 +159,34 @@ def text_lines_rebalance(spark: SparkSession, folder: str, n: int = 64) -> DataF
     """All stored lines spread over ``n`` partitions, one path per partition."""
     lines = load(spark, folder, "text_lines").select("path", "line_no", "line")
     return redistribute(lines, n, ["path"])
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+FILE_LINES_DUCKDB = r"""
+SELECT path, line_no, CAST(unnest(range(1, len(p) + 1)) AS INTEGER) AS part, unnest(p) AS line
+FROM (SELECT path, line_no, string_split(regexp_replace(line, '\r$', ''), chr(13)) AS p FROM text_lines)
+"""
+
+LINE_TOKENS_DUCKDB = rf"""
+WITH pieces AS ({FILE_LINES_DUCKDB}),
+toks AS (
+  SELECT path, line_no, part,
+         CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS t
+  FROM pieces
+)
+SELECT path, line_no, part, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS pos, unnest(t) AS token FROM toks
+"""
+
+WORD_COUNTS_DUCKDB = rf"""
+SELECT token AS word, count(*) AS count FROM ({LINE_TOKENS_DUCKDB}) GROUP BY token
+"""
+
+WORD_COUNTS_PER_FILE_DUCKDB = rf"""
+SELECT path, token AS word, count(*) AS count FROM ({LINE_TOKENS_DUCKDB}) GROUP BY path, token
+"""
+
+ALL_TEXT_LINES_DUCKDB = "SELECT path, line_no, line FROM text_lines"

@@ -154,3 +154,94 @@ def error_class_daily(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
     w = Window.partitionBy("day").orderBy(F.col("errors").desc(), "error_class")
     ranked = counts.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= k)
     return ranked.select("day", "error_class", "errors", "rank_no")
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+FINISHED_WITH_TAKE_DUCKDB = (
+    "(SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) = 'FINISH' AND take_time IS NOT NULL)"
+)
+
+USER_JOB_DURATION_RANK_DUCKDB = f"""
+SELECT user_name, job_id, take_time,
+       CAST(rank() OVER (PARTITION BY user_name ORDER BY take_time DESC) AS INTEGER) AS rnk,
+       CAST(dense_rank() OVER (PARTITION BY user_name ORDER BY take_time DESC) AS INTEGER) AS dense,
+       percent_rank() OVER (PARTITION BY user_name ORDER BY take_time DESC) AS pct,
+       CAST(ntile(4) OVER (PARTITION BY user_name ORDER BY take_time DESC, job_id, event_time) AS INTEGER) AS quartile
+FROM {FINISHED_WITH_TAKE_DUCKDB}
+"""
+
+USER_JOB_GAPS_DUCKDB = """
+WITH one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sent_at, instruction) AS rn
+    FROM (SELECT DISTINCT * FROM instructions)) WHERE rn = 1
+)
+SELECT user_name, request_id, sent_at,
+       lag(request_id) OVER w AS prev_request_id, lead(request_id) OVER w AS next_request_id,
+       (epoch_us(sent_at) - epoch_us(lag(sent_at) OVER w)) / 1e6 AS gap_seconds
+FROM one WINDOW w AS (PARTITION BY user_name ORDER BY sent_at, request_id)
+"""
+
+USER_RUNNING_JOB_COUNT_DUCKDB = f"""
+SELECT user_name, job_id, event_time,
+       count(*) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_jobs,
+       sum(take_time) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_take,
+       avg(take_time) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS moving_avg_take
+FROM {FINISHED_WITH_TAKE_DUCKDB} WINDOW w AS (PARTITION BY user_name ORDER BY start_time, job_id, event_time)
+"""
+
+ENGINE_JOBS_LAST_HOUR_DUCKDB = """
+SELECT job_id, start_time,
+       count(*) OVER (PARTITION BY regexp_extract(job_id, '^(.*)_', 1) ORDER BY epoch_us(start_time)
+                      RANGE BETWEEN 3600000000 PRECEDING AND CURRENT ROW) AS jobs_last_hour
+FROM (SELECT DISTINCT job_id, start_time FROM job_events)
+"""
+
+JOB_LISTING_SORTED_DUCKDB = """
+SELECT job_id, take_time, event_time
+FROM (SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) IN ('FINISH', 'ERROR'))
+ORDER BY take_time DESC NULLS LAST, job_id, event_time
+"""
+
+SLOWEST_PER_JOB_DUCKDB = """
+(SELECT job_id, max(take_time) AS take_time FROM job_events
+ WHERE upper(trim(job_status)) = 'FINISH' AND take_time IS NOT NULL GROUP BY job_id)
+"""
+
+SLOWEST_JOBS_TOP_DUCKDB = f"""
+SELECT job_id, take_time, CAST(rank_no AS INTEGER) AS rank_no FROM (
+  SELECT job_id, take_time, row_number() OVER (ORDER BY take_time DESC, job_id) AS rank_no FROM {SLOWEST_PER_JOB_DUCKDB})
+WHERE rank_no <= 100
+"""
+
+SLOWEST_JOBS_PER_ENGINE_DUCKDB = f"""
+SELECT engine_info, CAST(rank_no AS INTEGER) AS rank_no, job_id, take_time FROM (
+  SELECT regexp_extract(job_id, '^(.*)_', 1) AS engine_info, job_id, take_time,
+         row_number() OVER (PARTITION BY regexp_extract(job_id, '^(.*)_', 1) ORDER BY take_time DESC, job_id) AS rank_no
+  FROM {SLOWEST_PER_JOB_DUCKDB})
+WHERE rank_no <= 3
+"""
+
+TABLE_GROWTH_DAILY_DUCKDB = """
+SELECT table_name, day, files, bytes,
+       sum(bytes) OVER (PARTITION BY table_name ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_bytes,
+       rows_known
+FROM (
+  SELECT lower(table_name) AS table_name, CAST(modified_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) AS files, sum(bytes) AS bytes, sum(row_count) AS rows_known
+  FROM warehouse_files GROUP BY 1, 2)
+"""
+
+ERROR_CLASS_DAILY_DUCKDB = r"""
+WITH e AS (
+  SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         split_part(regexp_replace(split_part(data, chr(10), 1), '\r$', ''), ': ', 1) AS error_class
+  FROM (SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) = 'ERROR')
+), c AS (SELECT day, error_class, count(*) AS errors FROM e GROUP BY 1, 2)
+SELECT day, error_class, errors, CAST(rank_no AS INTEGER) AS rank_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY errors DESC, error_class) AS rank_no FROM c)
+WHERE rank_no <= 3
+"""

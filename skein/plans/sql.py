@@ -173,3 +173,44 @@ def sql_subquery_checks(spark: SparkSession, folder: str) -> DataFrame:
     """EXISTS, IN, NOT IN and scalar subqueries over requests and jobs, under SQL null rules."""
     register_tables(spark, folder, ("instructions", "job_events"))
     return spark.sql(SUBQUERY_CHECKS)
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+ENGINE_DAY_REPORT_DUCKDB = """
+WITH requests AS (
+  SELECT engine_id, CAST(sent_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests
+  FROM (SELECT DISTINCT * FROM instructions) WHERE engine_id IS NOT NULL GROUP BY 1, 2
+), finished AS (
+  SELECT e.engine_id, CAST(j.start_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS finished
+  FROM (SELECT DISTINCT * FROM job_events) j JOIN engines e ON e.engine_info = regexp_extract(j.job_id, '^(.*)_', 1)
+  WHERE upper(trim(j.job_status)) = 'FINISH' GROUP BY 1, 2
+)
+SELECT coalesce(r.engine_id, f.engine_id) AS engine_id, coalesce(r.day, f.day) AS day,
+       coalesce(r.requests, 0) AS requests, coalesce(f.finished, 0) AS finished
+FROM requests r FULL OUTER JOIN finished f ON r.engine_id = f.engine_id AND r.day = f.day
+"""
+
+BOUND_SEARCH_DUCKDB = """
+SELECT request_id, sent_at, user_name FROM instructions
+WHERE sent_at >= TIMESTAMPTZ '2024-03-05 00:00:00+00' AND sent_at < TIMESTAMPTZ '2024-03-20 00:00:00+00'
+  AND contains(variables, 'O''Brien''s')
+"""
+
+STEP_CHAIN_DUCKDB = """
+WITH finals AS (SELECT DISTINCT * FROM job_events WHERE upper(trim(job_status)) IN ('FINISH', 'ERROR'))
+SELECT user_name, count(*) AS jobs, count_if(upper(trim(job_status)) = 'ERROR') AS errors, avg(take_time) AS avg_take
+FROM finals GROUP BY user_name HAVING count(*) >= 10
+"""
+
+SUBQUERY_CHECKS_DUCKDB = """
+SELECT r.request_id,
+       EXISTS (SELECT 1 FROM job_events j WHERE j.request_id = r.request_id) AS has_job,
+       r.request_id IN (SELECT request_id FROM job_events) AS in_jobs,
+       r.request_id NOT IN (SELECT request_id FROM job_events) AS not_in_jobs,
+       (SELECT max(take_time) FROM job_events j WHERE j.request_id = r.request_id)
+         > (SELECT avg(take_time) FROM job_events) AS above_avg
+FROM (SELECT DISTINCT request_id FROM instructions) r
+"""

@@ -58,10 +58,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
+# Read back, an unquoted empty field is null and a quoted one the empty string.
+# The reader turns an unquoted empty field into its null marker, so the marker
+# must differ from the empty string; a NUL character does not occur in text.
+CSV_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, corrupt: str = "_corrupt") -> DataFrame:
     """CSV with a header read against ``schema``; rows that do not fit go to ``corrupt``."""
     return (
-        spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
+        spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("emptyValue", "nullValue")})
+        .option("nullValue", CSV_NULL_MARKER)
         .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
@@ -165,3 +172,25 @@ def xml_doc_summary(docs: DataFrame) -> DataFrame:
         F.coalesce(F.size("order"), F.lit(0)).cast("int").alias("n_orders"),
         F.when(F.size(totals) > 0, F.aggregate(totals, F.lit(0.0), lambda acc, t: acc + t)).alias("sum_total"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same answers in DuckDB SQL over tables registered under their names.
+# ---------------------------------------------------------------------------
+
+ALL_INSTRUCTIONS_DUCKDB = "SELECT * FROM instructions"
+
+ALL_DOC_STORE_DUCKDB = "SELECT * FROM doc_store"
+
+MERGED_JOB_FILES_DUCKDB = """
+SELECT job_id, event_time, job_status,
+       CASE WHEN upper(trim(job_status)) = 'RUNNING' THEN NULL ELSE take_time END AS take_time,
+       CASE WHEN upper(trim(job_status)) = 'RUNNING' THEN NULL ELSE success END AS success
+FROM job_events
+"""
+
+XML_DOC_SUMMARY_DUCKDB = """
+SELECT _id, name, profile.city AS city, CAST(coalesce(len(orders), 0) AS INTEGER) AS n_orders,
+       list_sum(list_filter(list_transform(orders, lambda o: o.total), lambda t: t IS NOT NULL)) AS sum_total
+FROM doc_store
+"""
