@@ -67,10 +67,8 @@ def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFra
 def key_prefixes(text: Column, sep: str = "_") -> Column:
     """Every prefix of ``text`` that ends just before an occurrence of ``sep``."""
     parts = F.split(text, sep, -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(0))),
-        lambda i: F.array_join(F.slice(parts, 1, i), sep),
-    ).alias("prefixes")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), sep))
+    return F.when(F.size(parts) > 1, prefixes).otherwise(F.array().cast("array<string>")).alias("prefixes")
 
 
 # ---------------------------------------------------------------------------

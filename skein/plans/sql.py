@@ -144,8 +144,10 @@ def sql_step_chain(spark: SparkSession, folder: str) -> DataFrame:
     return sql_pipeline(spark, STEP_CHAIN)
 
 
-# IN and NOT IN are written as EXISTS plus a scalar count of null keys: the same
-# three-valued answers, planned as hash joins instead of a broadcast of one side.
+# IN and NOT IN are written as EXISTS plus a scalar count of null keys. This gives
+# SQL's three-valued answers (Spark's IN over a subquery in a select list answers
+# false where SQL says unknown) and is planned as hash joins, not as a broadcast
+# of the subquery side.
 SUBQUERY_CHECKS = """
 WITH r AS (SELECT DISTINCT request_id FROM instructions),
 j AS (
