@@ -176,7 +176,10 @@ FROM {FINISHED_WITH_TAKE_DUCKDB}
 USER_JOB_GAPS_DUCKDB = """
 WITH one AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY sent_at, instruction) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY request_id
+      ORDER BY sent_at, instruction, engine_id NULLS FIRST, user_name NULLS FIRST, command_mode NULLS FIRST,
+               variables NULLS FIRST, token NULLS FIRST) AS rn
     FROM (SELECT DISTINCT * FROM instructions)) WHERE rn = 1
 )
 SELECT user_name, request_id, sent_at,

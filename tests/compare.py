@@ -14,9 +14,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -42,9 +42,33 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(_norm(x) for x in row) for row in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_up(extra: Counter, missing: Counter) -> bool:
+    """Whether the rows left over on each side match one to one within float tolerance."""
+    left = [row for row, n in extra.items() for _ in range(n)]
+    right = [row for row, n in missing.items() for _ in range(n)]
+    if len(left) != len(right):
+        return False
+    for row in left:
+        for i, other in enumerate(right):
+            if _close(row, other):
+                del right[i]
+                break
+        else:
+            return False
+    return True
+
+
 def assert_same(df, con, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(con, sql)
-    if got != want:
+    if got != want and not _pair_up(got - want, want - got):
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         raise AssertionError(

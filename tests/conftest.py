@@ -56,15 +56,36 @@ def sf01() -> str:
     return str(data_root() / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tables_sf01(sf01):
-    """A DuckDB connection with every sf0.01 table registered as a view."""
+def duck_tables(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for path in sorted(Path(sf01).glob("*.parquet")):
+    for path in sorted(Path(folder).glob("*.parquet")):
         con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def tables_sf01(sf01):
+    """A DuckDB connection with every sf0.01 table registered as a view."""
+    con = duck_tables(sf01)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    folder = data_root() / "odd"
+    if not folder.is_dir():
+        pytest.skip("no odd tables next to the scale folders")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def tables_odd(odd):
+    con = duck_tables(odd)
     yield con
     con.close()
 
