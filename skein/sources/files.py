@@ -158,8 +158,18 @@ def write_xml_docs(docs: DataFrame, path: str) -> None:
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:
-    """One row per ``row_tag`` element; attributes are fields prefixed with ``_``."""
-    return spark.read.format("xml").option("rowTag", row_tag).option("mode", "PERMISSIVE").schema(schema).load(path)
+    """One row per ``row_tag`` element; attributes are fields prefixed with ``_``.
+
+    Surrounding white space in text and attributes is kept as written.
+    """
+    return (
+        spark.read.format("xml")
+        .option("rowTag", row_tag)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreSurroundingSpaces", "false")
+        .schema(schema)
+        .load(path)
+    )
 
 
 def xml_doc_summary(docs: DataFrame) -> DataFrame:
