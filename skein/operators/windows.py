@@ -10,6 +10,73 @@ from skein.operators.relational import dedupe_by_key
 from skein.records import MICROS_PER_SECOND, engine_of, final_records, finished_records, seconds_between, status, utc_date
 
 
+# ---------------------------------------------------------------------------
+# Positions within a key, computed in ordered chunks
+# ---------------------------------------------------------------------------
+
+
+def chunked_positions(df: DataFrame, key: str, chunk: str, order: list, sums: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``_n``, ``_pos`` and running sums ``_run_<c>`` of each row within its ``key``.
+
+    ``_pos`` is the row's 1-based position when the rows of a key are ordered by
+    ``order``; ``chunk`` must not decrease along that order (a time bucket, or
+    the leading sort value). A window over a whole key would put a key that
+    holds a third of the rows in one task; here each window partition is one
+    (key, chunk), and each chunk adds the counts and sums of the chunks before
+    it, taken from a table with one row per (key, chunk). ``_n`` is the number
+    of rows of the key and ``_chunk_no`` the chunk's rank within the key. A null
+    key is one key.
+    """
+    local_w = Window.partitionBy(key, chunk).orderBy(*order)
+    upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_lpos", F.row_number().over(local_w))
+    for c in sums:
+        local = local.withColumn(f"_lrun_{c}", F.sum(c).over(upto))
+    totals = local.groupBy(key, chunk).agg(
+        F.count(F.lit(1)).alias("_cn"), *[F.sum(c).alias(f"_ct_{c}") for c in sums]
+    )
+    by_chunk = Window.partitionBy(key).orderBy(chunk)
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key)
+    offsets = totals.select(
+        F.col(key).alias("_k"),
+        F.col(chunk).alias("_c"),
+        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_off"),
+        F.sum("_cn").over(whole).alias("_n"),
+        F.row_number().over(by_chunk).alias("_chunk_no"),
+        *[F.coalesce(F.sum(f"_ct_{c}").over(before), F.lit(0)).alias(f"_soff_{c}") for c in sums],
+    )
+    joined = local.join(offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col(chunk) == F.col("_c")))
+    out = joined.withColumn("_pos", F.col("_lpos") + F.col("_off"))
+    for c in sums:
+        out = out.withColumn(f"_run_{c}", F.col(f"_lrun_{c}") + F.col(f"_soff_{c}"))
+    drop = ["_k", "_c", "_lpos", *[f"_lrun_{c}" for c in sums], *[f"_soff_{c}" for c in sums]]
+    return out.drop(*drop)
+
+
+def at_offset(df: DataFrame, key: str, columns: list[str], shift: int, prefix: str) -> DataFrame:
+    """Add the ``columns`` of the row ``shift`` positions away within the same key.
+
+    ``df`` carries ``_pos`` from :func:`chunked_positions`. Positions are unique
+    within a key, so this is an equi-join with no repeated keys; rows without a
+    neighbour get nulls.
+    """
+    other = df.select(F.col(key).alias("_ok"), (F.col("_pos") - shift).alias("_op"), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    joined = df.join(other, F.col(key).eqNullSafe(F.col("_ok")) & (F.col("_pos") == F.col("_op")), "left")
+    return joined.drop("_ok", "_op")
+
+
+def ntile_of(pos, n, buckets: int):
+    """Spark's ntile bucket for 1-based row ``pos`` of ``n`` rows: the first ``n % buckets`` buckets hold one row more."""
+    size = F.floor(n / F.lit(buckets))
+    extra = F.pmod(n, F.lit(buckets))
+    big = extra * (size + 1)
+    return F.when(pos <= big, F.ceil(pos / (size + 1))).otherwise(extra + F.ceil((pos - big) / F.greatest(size, F.lit(1)))).cast("int")
+
+
+HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+
+
 def _finished_with_take(spark: SparkSession, folder: str) -> DataFrame:
     jobs = finished_records(load(spark, folder, "job_events"))
     return jobs.where(F.col("take_time").isNotNull())
@@ -18,51 +85,67 @@ def _finished_with_take(spark: SparkSession, folder: str) -> DataFrame:
 def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's finished jobs ranked by run time, longest first.
 
-    Ranks use the run time alone, so tied jobs share a rank. The quartile needs
-    a full order, so ties there are broken by job id and event time.
+    Ranks use the run time alone, so tied jobs share a rank; the quartile needs
+    a full order, so ties there are broken by job id and event time. The chunks
+    are the distinct run times of a user: a job's rank is one more than the jobs
+    in earlier (longer) chunks, and its dense rank is its chunk's number.
     """
-    jobs = _finished_with_take(spark, folder)
-    by_take = Window.partitionBy("user_name").orderBy(F.col("take_time").desc())
-    full = Window.partitionBy("user_name").orderBy(F.col("take_time").desc(), "job_id", "event_time")
-    return jobs.select(
+    jobs = _finished_with_take(spark, folder).withColumn("_desc_take", -F.col("take_time"))
+    pos = chunked_positions(jobs, "user_name", "_desc_take", ["job_id", "event_time"])
+    rnk = (F.col("_off") + 1).cast("int")
+    pct = F.when(F.col("_n") > 1, (F.col("_off")) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return pos.select(
         "user_name",
         "job_id",
         "take_time",
-        F.rank().over(by_take).alias("rnk"),
-        F.dense_rank().over(by_take).alias("dense"),
-        F.percent_rank().over(by_take).alias("pct"),
-        F.ntile(4).over(full).alias("quartile"),
+        rnk.alias("rnk"),
+        F.col("_chunk_no").cast("int").alias("dense"),
+        pct.cast("double").alias("pct"),
+        ntile_of(F.col("_pos"), F.col("_n"), 4).alias("quartile"),
     )
 
 
-def user_job_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Time between a user's consecutive requests, with the neighbouring request ids."""
+def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS) -> DataFrame:
+    """Time between a user's consecutive requests, with the neighbouring request ids.
+
+    Positions are counted per hour of sending, and the previous and next request
+    are found by joining on the position, so no task holds all of one user.
+    """
     requests = dedupe_by_key(load(spark, folder, "instructions").distinct(), ["request_id"], ["sent_at", "instruction"])
-    w = Window.partitionBy("user_name").orderBy("sent_at", "request_id")
-    prev_sent = F.lag("sent_at").over(w)
-    return requests.select(
+    timed = requests.select("user_name", "request_id", "sent_at", F.floor(F.unix_micros("sent_at") / F.lit(chunk_micros)).alias("_hour"))
+    pos = chunked_positions(timed, "user_name", "_hour", ["sent_at", "request_id"])
+    with_prev = at_offset(pos, "user_name", ["request_id", "sent_at"], -1, "prev_")
+    both = at_offset(with_prev, "user_name", ["request_id"], 1, "next_")
+    return both.select(
         "user_name",
         "request_id",
         "sent_at",
-        F.lag("request_id").over(w).alias("prev_request_id"),
-        F.lead("request_id").over(w).alias("next_request_id"),
-        seconds_between(prev_sent, F.col("sent_at")).alias("gap_seconds"),
+        "prev_request_id",
+        "next_request_id",
+        seconds_between(F.col("prev_sent_at"), F.col("sent_at")).alias("gap_seconds"),
     )
 
 
-def user_running_job_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running and moving totals of each user's run time by row position."""
+def user_running_job_count(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, moving: int = 5) -> DataFrame:
+    """Running and moving totals of each user's run time by row position.
+
+    The running count and sum are chunked prefix sums; the moving average over
+    this row and the ``moving - 1`` before it is the difference of two running
+    sums, the other one read by joining on the position ``moving`` rows back.
+    """
     jobs = _finished_with_take(spark, folder)
-    order = Window.partitionBy("user_name").orderBy("start_time", "job_id", "event_time")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moving = order.rowsBetween(-4, Window.currentRow)
-    return jobs.select(
+    timed = jobs.withColumn("_hour", F.floor(F.unix_micros("start_time") / F.lit(chunk_micros)))
+    pos = chunked_positions(timed, "user_name", "_hour", ["start_time", "job_id", "event_time"], sums=("take_time",))
+    back = at_offset(pos, "user_name", ["_run_take_time"], -moving, "back")
+    window_sum = F.col("_run_take_time") - F.coalesce(F.col("back_run_take_time"), F.lit(0))
+    window_rows = F.least(F.col("_pos"), F.lit(moving))
+    return back.select(
         "user_name",
         "job_id",
         "event_time",
-        F.count(F.lit(1)).over(running).alias("running_jobs"),
-        F.sum("take_time").over(running).alias("running_take"),
-        F.avg("take_time").over(moving).alias("moving_avg_take"),
+        F.col("_pos").cast("bigint").alias("running_jobs"),
+        F.col("_run_take_time").alias("running_take"),
+        (window_sum / window_rows).cast("double").alias("moving_avg_take"),
     )
 
 

@@ -126,3 +126,44 @@ def test_request_dedup_is_idempotent(spark, sf01):
     assert once.count() == once.select("request_id").distinct().count()
     twice = relational.dedupe_by_key(once, ["request_id"], ["sent_at"])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_chunked_positions_match_whole_key_windows(spark):
+    from pyspark.sql import Window
+
+    rng = random.Random(11)
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), rng.randrange(0, 50), rng.randrange(0, 1000), rng.randrange(0, 9)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v long").withColumn("chunk", F.floor(F.col("t") / 7))
+    pos = windows.chunked_positions(df, "k", "chunk", ["t", "id", "v"], sums=("v",))
+    w = Window.partitionBy("k").orderBy("t", "id", "v")
+    want = df.select(
+        "k", "t", "id", "v",
+        F.row_number().over(w).alias("pos"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+        F.ntile(4).over(w).alias("q"),
+        F.avg("v").over(w.rowsBetween(-4, 0)).alias("mov"),
+        F.lag("id").over(w).alias("prev"),
+    )
+    back = windows.at_offset(pos, "k", ["_run_v"], -5, "b_")
+    prev = windows.at_offset(back, "k", ["id"], -1, "p_")
+    got = prev.select(
+        "k", "t", "id", "v", F.col("_pos").alias("pos"), F.col("_run_v").alias("run"),
+        windows.ntile_of(F.col("_pos"), F.col("_n"), 4).alias("q"),
+        ((F.col("_run_v") - F.coalesce("b__run_v", F.lit(0))) / F.least(F.col("_pos"), F.lit(5))).alias("mov"),
+        F.col("p_id").alias("prev"),
+    )
+    def norm(frame):
+        return sorted((tuple(r[:-2]) + (round(r[-2], 9), r[-1]) for r in frame.collect()), key=str)
+
+    assert norm(got) == norm(want)
+
+
+def test_ntile_matches_spark_for_small_groups(spark):
+    from pyspark.sql import Window
+
+    for n in range(1, 12):
+        df = spark.range(n).withColumn("k", F.lit(1))
+        w = Window.partitionBy("k").orderBy("id")
+        want = [r.q for r in df.select(F.ntile(4).over(w).alias("q")).orderBy("id").collect()]
+        got = [r.q for r in df.select(windows.ntile_of(F.col("id") + 1, F.lit(n), 4).alias("q")).orderBy("id").collect()]
+        assert got == want, n
