@@ -260,3 +260,20 @@ def test_term_frequency_matches_python(spark, sf01):
             occ[(index, t)] += n
     got = {(r._index, r.term): (r.docs, r.occurrences) for r in aggregates.index_term_frequency(spark, sf01).collect()}
     assert got == {k: (docs[k], occ[k]) for k in docs}
+
+
+def test_approx_percentiles_are_actual_values_within_rank_error(spark, sf01):
+    from skein.records import engine_of, finished_records
+
+    jobs = finished_records(stores.load(spark, sf01, "job_events")).where("take_time IS NOT NULL")
+    values = defaultdict(list)
+    for r in jobs.select(engine_of().alias("e"), "take_time").collect():
+        values[r.e].append(r.take_time)
+    for r in aggregates.take_time_percentiles_approx(spark, sf01).collect():
+        ordered = sorted(values[r.engine_info])
+        n = len(ordered)
+        for x, got in ((50, r.p50), (90, r.p90), (99, r.p99)):
+            assert got in ordered
+            ranks = [i for i, v in enumerate(ordered) if v == got]
+            target = x / 100 * n
+            assert any(abs(i - target) <= 0.01 * n + 1 for i in ranks)
