@@ -80,6 +80,22 @@ def upsert_batch(table: VersionedTable, batch: DataFrame, batch_id: int, keys: l
     table.write(merge_latest(base, batch, keys, order), batch_id)
 
 
+def add_batch(table: VersionedTable, deltas: DataFrame, batch_id: int, keys: list[str], value: str) -> None:
+    """Add one batch of ``value`` deltas per key into ``table`` as version ``batch_id``.
+
+    Like :func:`upsert_batch`, a replayed batch id is added to the version before
+    it again, and a committed batch id is skipped, so no delta counts twice.
+    """
+    done = table.versions()
+    if batch_id in done:
+        return
+    earlier = [v for v in done if v < batch_id]
+    rows = deltas.select(*keys, value)
+    if earlier:
+        rows = table.spark.read.parquet(f"{table.root}/v={earlier[-1]}").select(*keys, value).unionByName(rows)
+    table.write(rows.groupBy(*keys).agg(F.sum(value).alias(value)), batch_id)
+
+
 # ---------------------------------------------------------------------------
 # Job history
 # ---------------------------------------------------------------------------
