@@ -112,3 +112,22 @@ def test_open_windows_are_flushed_when_input_ends(spark, sf001):
     key = ["window_start", "event_type"]
     assert flushed.count() == flushed.select(*key).distinct().count()
     assert sorted(map(tuple, flushed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_status_counts_follow_changes_across_batches(spark, scratch_dir):
+    src, table, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "counts", "ckpt"))
+    schema = "job_id string, event_time timestamp, job_status string"
+
+    def run():
+        replies = streams.folder_stream(spark, src, schema, files_per_batch=1)
+        streams.run_available(streams.job_status_counts_from(replies, table, ckpt))
+        current = merge.VersionedTable(spark, table).current()
+        return {r.status: r.jobs for r in current.collect() if r.jobs}
+
+    add_file(spark, src, [("j1", utc(0, 1), "RUNNING"), ("j2", utc(0, 2), "RUNNING"), ("j2", utc(0, 2), "RUNNING")], schema)
+    assert run() == {"RUNNING": 2}
+    add_file(spark, src, [("j1", utc(0, 9), "finish "), ("j2", utc(0, 1), "RUNNING"), ("j3", utc(0, 3), "ERROR")], schema)
+    assert run() == {"RUNNING": 1, "FINISH": 1, "ERROR": 1}
+    add_file(spark, src, [("j1", utc(0, 30), "RUNNING"), ("j2", utc(0, 40), "ERROR")], schema)
+    assert run() == {"FINISH": 1, "ERROR": 2}
+    assert run() == {"FINISH": 1, "ERROR": 2}
