@@ -51,6 +51,33 @@ def join_broadcast(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 
+JOIN_STRATEGIES = ("merge", "shuffle_hash", "broadcast")
+
+
+def equi_join(a: DataFrame, b: DataFrame, keys: list[str], how: str = "inner", strategy: str | None = None, null_safe: bool = False) -> DataFrame:
+    """Join on equal ``keys``, optionally choosing the strategy and matching nulls.
+
+    ``strategy`` is a join hint on ``b`` (sort-merge, shuffled hash or
+    broadcast); without one Spark chooses from table sizes at run time. With
+    ``null_safe`` a null key matches a null key (``<=>``); the keys stay hash
+    keys either way, so the join is not a nested loop. The result keeps one copy
+    of each key column, taken from ``a``.
+    """
+    if strategy is not None and strategy not in JOIN_STRATEGIES:
+        raise ValueError(f"unknown join strategy {strategy!r}")
+    right = b.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in b.columns if c not in keys])
+    if strategy:
+        right = right.hint(strategy)
+    match = [(a[k].eqNullSafe(right[f"_r_{k}"]) if null_safe else a[k] == right[f"_r_{k}"]) for k in keys]
+    cond = match[0]
+    for m in match[1:]:
+        cond = cond & m
+    joined = a.join(right, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def not_in(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
     """Rows of ``df`` for which ``key NOT IN (other.other_key)`` is true under SQL rules.
 

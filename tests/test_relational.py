@@ -167,3 +167,14 @@ def test_ntile_matches_spark_for_small_groups(spark):
         want = [r.q for r in df.select(F.ntile(4).over(w).alias("q")).orderBy("id").collect()]
         got = [r.q for r in df.select(windows.ntile_of(F.col("id") + 1, F.lit(n), 4).alias("q")).orderBy("id").collect()]
         assert got == want, n
+
+
+def test_equi_join_strategies_and_null_safe_keys(spark):
+    left, right = spark.createDataFrame(LEFT, SCHEMA), spark.createDataFrame(RIGHT, SCHEMA).withColumnRenamed("v", "w")
+    for strategy, op in (("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"), ("broadcast", "BroadcastHashJoin")):
+        joined = relational.equi_join(left, right.drop("id"), ["k"], strategy=strategy)
+        assert op in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.id, r.k, r.w) for r in joined.collect()) == [(1, "a", 1), (2, "a", 1)]
+    safe = relational.equi_join(left, right.drop("id"), ["k"], null_safe=True)
+    assert sorted((r.id, r.w) for r in safe.collect()) == [(1, 1), (2, 1), (4, 2)]
+    assert "NestedLoop" not in safe._jdf.queryExecution().executedPlan().toString()
