@@ -270,17 +270,24 @@ def overlapping_pairs(intervals: DataFrame, key: str, item: str, start: str, end
     )
 
 
-def concurrent_job_pairs(spark: SparkSession, folder: str, bucket_seconds: int = 3_600) -> DataFrame:
-    """Pairs of jobs on the same engine whose run intervals overlap."""
-    finals = final_records(load(spark, folder, "job_events")).where(F.col("take_time").isNotNull())
+def job_intervals(job_events: DataFrame) -> DataFrame:
+    """One run interval per job from its final records, in epoch microseconds.
+
+    A job's interval is ``[start, start + take_time)`` from its final record
+    with the latest event time, then the greatest run time. Columns:
+    engine_info, job_id, s, e.
+    """
+    finals = final_records(job_events).where(F.col("take_time").isNotNull())
     per_job = latest_by_key(finals.select("job_id", "event_time", "take_time", "start_time"), ["job_id"], ["event_time", "take_time"])
     start = F.unix_micros("start_time")
-    intervals = per_job.select(
-        engine_of().alias("engine_info"),
-        "job_id",
-        start.alias("s"),
-        (start + F.col("take_time") * F.lit(1_000_000)).alias("e"),
+    return per_job.select(
+        engine_of().alias("engine_info"), "job_id", start.alias("s"), (start + F.col("take_time") * F.lit(1_000_000)).alias("e")
     )
+
+
+def concurrent_job_pairs(spark: SparkSession, folder: str, bucket_seconds: int = 3_600) -> DataFrame:
+    """Pairs of jobs on the same engine whose run intervals overlap."""
+    intervals = job_intervals(load(spark, folder, "job_events"))
     pairs = overlapping_pairs(intervals, "engine_info", "job_id", "s", "e", bucket_seconds * 1_000_000)
     return pairs.select(
         "engine_info",
