@@ -134,8 +134,8 @@ def job_status_merge(spark: SparkSession, folder: str, batches: int = 1) -> Data
     """
     replies = load(spark, folder, "job_events")
     table = VersionedTable(spark, run_dir(spark, "job-records"))
-    for i in range(batches):
-        piece = replies.where(F.pmod(F.xxhash64(*replies.columns), F.lit(batches)) == i)
-        merged = merge_job_batch(table.current(), piece)
-        table.write(merged, i)
+    slice_of = F.pmod(F.xxhash64(*replies.columns), F.lit(batches))
+    pieces = [replies] if batches == 1 else [replies.where(slice_of == i) for i in range(batches)]
+    for i, piece in enumerate(pieces):
+        table.write(merge_job_batch(table.current(), piece), i)
     return job_history(table.current())

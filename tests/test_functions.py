@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import zlib
+from datetime import timezone
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -66,3 +67,46 @@ def test_doc_profile_maps_match_python(spark, sf01):
         want[r["_id"]] = (attrs, len(attrs), (r["name"], p.get("email")), attrs.get("city"))
     got = {r._id: (dict(r.attrs), r.n_attrs, (r.contact.name, r.contact.email), r.city) for r in scalar.doc_profile_maps(spark, sf01).collect()}
     assert got == want
+
+
+def test_request_dedup_matches_python(spark, sf01):
+    from skein.operators import relational
+
+    first = {}
+    for r in rows_of(sf01, "instructions"):
+        if r["request_id"] not in first or r["sent_at"] < first[r["request_id"]]:
+            first[r["request_id"]] = r["sent_at"]
+    got = {r.request_id: r.sent_at for r in relational.request_dedup(spark, sf01).collect()}
+    assert {k: v.replace(tzinfo=None) for k, v in got.items()} == {k: v.astimezone(timezone.utc).replace(tzinfo=None) for k, v in first.items()}
+
+
+def test_variables_explode_matches_python(spark, sf01):
+    from skein.operators import relational
+
+    want = []
+    for r in rows_of(sf01, "instructions"):
+        try:
+            items = json.loads(r["variables"]) if r["variables"] is not None else None
+        except ValueError:
+            items = None
+        if isinstance(items, list) and items and all(isinstance(x, dict) for x in items):
+            want += [(r["request_id"], i, x.get("name"), x.get("value")) for i, x in enumerate(items)]
+        else:
+            want.append((r["request_id"], None, None, None))
+    got = [tuple(r) for r in relational.variables_explode(spark, sf01).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_job_history_matches_python(spark, sf01):
+    from skein.streaming import merge
+
+    best, records = {}, {}
+    for r in rows_of(sf01, "job_events"):
+        key = tuple(sorted((k, str(v)) for k, v in r.items()))
+        records.setdefault(r["job_id"], set()).add(key)
+        s = r["job_status"].strip().upper()
+        rank = (1 if s in ("FINISH", "ERROR") else 0, r["event_time"])
+        if r["job_id"] not in best or rank > best[r["job_id"]][0]:
+            best[r["job_id"]] = (rank, s)
+    got = {r.job_id: (r.status, r.n_records) for r in merge.job_status_merge(spark, sf01).collect()}
+    assert got == {j: (b[1], len(records[j])) for j, b in best.items()}
