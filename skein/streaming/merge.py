@@ -9,6 +9,8 @@ folder; the current table is the newest complete version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from skein.records import FINAL_STATUSES, status
 
 
 class VersionedTable:
-    """A table stored as numbered version folders under ``root``.
+    """A table stored as numbered versions under ``root``.
 
-    A version is written completely before a ``_COMMITTED`` marker file is
-    added, so a version cut short by a failure is never read.
+    Each write of a version goes to a fresh attempt folder; only after it is
+    complete is a marker ``_COMMITTED_<attempt>`` added next to it. Readers take
+    the committed attempt of the newest version, so an attempt cut short by a
+    failure is never read, and nothing written earlier is removed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,29 +36,38 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
+    def _committed(self) -> dict[int, str]:
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
-            return []
-        found = []
-        for status_ in fs.listStatus(root):
-            name = status_.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/_COMMITTED")):
-                found.append(int(name[2:]))
-        return sorted(found)
+            return {}
+        found = {}
+        for version_dir in fs.listStatus(root):
+            name = version_dir.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            for entry in fs.listStatus(version_dir.getPath()):
+                marker = entry.getPath().getName()
+                if marker.startswith("_COMMITTED_"):
+                    found[int(name[2:])] = f"{self.root}/{name}/{marker.removeprefix('_COMMITTED_')}"
+        return found
+
+    def versions(self) -> list[int]:
+        return sorted(self._committed())
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._committed()[version])
 
     def current(self) -> DataFrame | None:
-        found = self.versions()
-        if not found:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={found[-1]}")
+        found = self._committed()
+        return self.spark.read.parquet(found[max(found)]) if found else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        target = f"{self.root}/v={version}"
-        df.write.mode("overwrite").parquet(target)
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        target = f"{self.root}/v={version}/{attempt}"
+        df.write.mode("errorifexists").parquet(target)
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_COMMITTED"), True).close()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}/_COMMITTED_{attempt}"), False).close()
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -76,7 +89,7 @@ def upsert_batch(table: VersionedTable, batch: DataFrame, batch_id: int, keys: l
     if batch_id in done:
         return
     earlier = [v for v in done if v < batch_id]
-    base = table.spark.read.parquet(f"{table.root}/v={earlier[-1]}") if earlier else None
+    base = table.read(earlier[-1]) if earlier else None
     table.write(merge_latest(base, batch, keys, order), batch_id)
 
 
@@ -92,7 +105,7 @@ def add_batch(table: VersionedTable, deltas: DataFrame, batch_id: int, keys: lis
     earlier = [v for v in done if v < batch_id]
     rows = deltas.select(*keys, value)
     if earlier:
-        rows = table.spark.read.parquet(f"{table.root}/v={earlier[-1]}").select(*keys, value).unionByName(rows)
+        rows = table.read(earlier[-1]).select(*keys, value).unionByName(rows)
     table.write(rows.groupBy(*keys).agg(F.sum(value).alias(value)), batch_id)
 
 

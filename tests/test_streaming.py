@@ -66,7 +66,7 @@ def test_word_count_stream_equals_batch_after_restart(spark, scratch_dir):
     for rows in parts:
         add_file(spark, src, rows, schema)
         streams.run_available(streams.word_count_stream_from(streams.folder_stream(spark, src, schema), out, ckpt))
-    got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.word: r["count"] for r in merge.VersionedTable(spark, out).current().collect()}
     everything = spark.createDataFrame([r for p in parts for r in p], schema)
     want = {r.word: r["count"] for r in text.word_count(everything.select(F.explode(text.file_lines("line")).alias("line"))).collect()}
     assert got == want
