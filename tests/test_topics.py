@@ -277,3 +277,19 @@ def test_approx_percentiles_are_actual_values_within_rank_error(spark, sf01):
             ranks = [i for i, v in enumerate(ordered) if v == got]
             target = x / 100 * n
             assert any(abs(i - target) <= 0.01 * n + 1 for i in ranks)
+
+
+def test_quarantine_holds_exactly_the_bad_records(spark, sf01, events, scratch_dir):
+    import os
+
+    good, bad, ckpt = (os.path.join(scratch_dir, d) for d in ("good", "bad", "ckpt"))
+    for q in streams.topic_ingest_from(streams.table_stream(spark, sf01, "topic_records"), good, bad, ckpt):
+        streams.run_available(q)
+    want = {}
+    for r in rows_of(sf01, "topic_records"):
+        key = (r["topic"], r["partition"], r["offset"])
+        if r["topic"] == "app-events" and key not in events:
+            want[key] = None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+    got = {(r.topic, r.partition, r.offset): r.value for r in spark.read.parquet(bad).collect()}
+    assert got == want
+    assert len(got) > 0
