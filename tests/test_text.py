@@ -92,3 +92,16 @@ def test_rebalance_keeps_rows_and_paths_together(spark, sf001):
     assert out.count() == src.count()
     per_path = out.withColumn("p", F.spark_partition_id()).groupBy("path").agg(F.count_distinct("p").alias("n"))
     assert per_path.where("n > 1").count() == 0
+
+
+def test_token_rule_on_random_lines(spark):
+    import random
+
+    rng = random.Random(17)
+    alphabet = [" ", " ", "a", "B", "\t", "\r", "é", ",", "漢"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
+    pieces = df.select("i", F.posexplode(text.file_lines("line")).alias("p", "piece"))
+    got = {(r.i, r.p): r.t for r in pieces.select("i", "p", text.space_tokens("piece").alias("t")).collect()}
+    want = {(i, p): jvm_split(piece) for i, s in enumerate(lines) for p, piece in enumerate(file_lines(s))}
+    assert got == want
