@@ -86,22 +86,44 @@ def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's finished jobs ranked by run time, longest first.
 
     Ranks use the run time alone, so tied jobs share a rank; the quartile needs
-    a full order, so ties there are broken by job id and event time. The chunks
-    are the distinct run times of a user: a job's rank is one more than the jobs
-    in earlier (longer) chunks, and its dense rank is its chunk's number.
+    a full order, so ties there are broken by job id and event time.
+
+    The ranks come from a histogram of (user, run time) counts: a run time's
+    rank is one more than the jobs with longer run times, and its dense rank is
+    its place among the user's distinct run times, so no window ever holds a
+    user's rows. Rows get their quartile from their run time's group; only a
+    group that straddles a quartile boundary (at most three per user) is ordered
+    by job id and event time to place its rows.
     """
-    jobs = _finished_with_take(spark, folder).withColumn("_desc_take", -F.col("take_time"))
-    pos = chunked_positions(jobs, "user_name", "_desc_take", ["job_id", "event_time"])
-    rnk = (F.col("_off") + 1).cast("int")
-    pct = F.when(F.col("_n") > 1, (F.col("_off")) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return pos.select(
+    jobs = _finished_with_take(spark, folder).select("user_name", "job_id", "take_time", "event_time")
+    hist = jobs.groupBy("user_name", "take_time").agg(F.count(F.lit(1)).alias("c"))
+    longer = Window.partitionBy("user_name").orderBy(F.col("take_time").desc())
+    ranks = hist.select(
+        F.col("user_name").alias("_u"),
+        F.col("take_time").alias("_t"),
+        "c",
+        (F.coalesce(F.sum("c").over(longer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("rnk"),
+        F.row_number().over(longer).alias("dense"),
+        F.sum("c").over(Window.partitionBy("user_name")).alias("n"),
+    )
+    ranks = ranks.withColumn("q_first", ntile_of(F.col("rnk"), F.col("n"), 4)).withColumn(
+        "q_last", ntile_of(F.col("rnk") + F.col("c") - 1, F.col("n"), 4)
+    )
+    joined = jobs.join(ranks, F.col("user_name").eqNullSafe(F.col("_u")) & (F.col("take_time") == F.col("_t")))
+    whole = joined.where(F.col("q_first") == F.col("q_last")).withColumn("quartile", F.col("q_first"))
+    split = joined.where(F.col("q_first") != F.col("q_last"))
+    in_group = F.row_number().over(Window.partitionBy("user_name", "take_time").orderBy("job_id", "event_time"))
+    split = split.withColumn("quartile", ntile_of(F.col("rnk") + in_group - 1, F.col("n"), 4))
+    placed = whole.unionByName(split)
+    pct = F.when(F.col("n") > 1, (F.col("rnk") - 1) / (F.col("n") - 1)).otherwise(F.lit(0.0))
+    return placed.select(
         "user_name",
         "job_id",
         "take_time",
-        rnk.alias("rnk"),
-        F.col("_chunk_no").cast("int").alias("dense"),
+        F.col("rnk").cast("int").alias("rnk"),
+        F.col("dense").cast("int").alias("dense"),
         pct.cast("double").alias("pct"),
-        ntile_of(F.col("_pos"), F.col("_n"), 4).alias("quartile"),
+        F.col("quartile").cast("int").alias("quartile"),
     )
 
 

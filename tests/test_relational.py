@@ -178,3 +178,17 @@ def test_equi_join_strategies_and_null_safe_keys(spark):
     safe = relational.equi_join(left, right.drop("id"), ["k"], null_safe=True)
     assert sorted((r.id, r.w) for r in safe.collect()) == [(1, 1), (2, 1), (4, 2)]
     assert "NestedLoop" not in safe._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duration_ranks_match_whole_user_windows(spark, sf01):
+    from pyspark.sql import Window
+
+    jobs = windows._finished_with_take(spark, sf01)
+    by_take = Window.partitionBy("user_name").orderBy(F.col("take_time").desc())
+    full = Window.partitionBy("user_name").orderBy(F.col("take_time").desc(), "job_id", "event_time")
+    want = jobs.select(
+        "user_name", "job_id", "take_time", F.rank().over(by_take), F.dense_rank().over(by_take),
+        F.percent_rank().over(by_take), F.ntile(4).over(full),
+    )
+    got = windows.user_job_duration_rank(spark, sf01)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
