@@ -75,6 +75,31 @@ def ntile_of(pos, n, buckets: int):
 
 
 HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+# Rows aimed at per chunk of a key's time axis.
+CHUNK_ROWS = 1_000_000
+# Most slices one time bucket is cut into.
+MAX_SLICES = 1 << 20
+
+
+def time_chunks(df: DataFrame, key: str, t: str, width: int, target_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``_chunk``: time slices of each key that hold about ``target_rows`` rows.
+
+    ``t`` is an integer time (epoch microseconds). Rows are first counted per key
+    and bucket of ``width``; a bucket with more rows is cut into proportionally
+    narrower slices, so a busy key gets many chunks and a quiet one few.
+    ``_chunk`` grows with ``t``, as :func:`chunked_positions` needs. The counts
+    have one row per key and bucket; they are broadcast when that table is
+    small and joined by a shuffle otherwise.
+    """
+    from skein.operators.relational import join_broadcast
+
+    bucket = F.floor(F.col(t) / F.lit(width))
+    counts = df.groupBy(F.col(key).alias("_k"), bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_rows"))
+    slices = counts.select("_k", "_b", F.least(F.ceil(F.col("_rows") / F.lit(target_rows)), F.lit(MAX_SLICES)).alias("_slices"))
+    joined = join_broadcast(df.withColumn("_b0", bucket), slices, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b0") == F.col("_b")))
+    offset = F.col(t) - F.col("_b") * F.lit(width)
+    piece = F.floor(offset * F.col("_slices") / F.lit(width))
+    return joined.withColumn("_chunk", F.col("_b") * F.lit(MAX_SLICES) + piece).drop("_k", "_b", "_b0", "_slices")
 
 
 def _finished_with_take(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,15 +152,16 @@ def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS) -> DataFrame:
+def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Time between a user's consecutive requests, with the neighbouring request ids.
 
-    Positions are counted per hour of sending, and the previous and next request
-    are found by joining on the position, so no task holds all of one user.
+    Positions are counted per time slice of a user (an hour, cut finer where a
+    user sends many requests), and the previous and next request are found by
+    joining on the position, so no task holds all of one user.
     """
     requests = dedupe_by_key(load(spark, folder, "instructions").distinct(), ["request_id"], ["sent_at", "instruction"])
-    timed = requests.select("user_name", "request_id", "sent_at", F.floor(F.unix_micros("sent_at") / F.lit(chunk_micros)).alias("_hour"))
-    pos = chunked_positions(timed, "user_name", "_hour", ["sent_at", "request_id"])
+    timed = requests.select("user_name", "request_id", "sent_at", F.unix_micros("sent_at").alias("_t"))
+    pos = chunked_positions(time_chunks(timed, "user_name", "_t", chunk_micros, chunk_rows), "user_name", "_chunk", ["sent_at", "request_id"])
     with_prev = at_offset(pos, "user_name", ["request_id", "sent_at"], -1, "prev_")
     both = at_offset(with_prev, "user_name", ["request_id"], 1, "next_")
     return both.select(
@@ -148,16 +174,19 @@ def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MIC
     )
 
 
-def user_running_job_count(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, moving: int = 5) -> DataFrame:
+def user_running_job_count(
+    spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, moving: int = 5, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Running and moving totals of each user's run time by row position.
 
-    The running count and sum are chunked prefix sums; the moving average over
-    this row and the ``moving - 1`` before it is the difference of two running
-    sums, the other one read by joining on the position ``moving`` rows back.
+    The running count and sum are prefix sums over time slices of a user; the
+    moving average over this row and the ``moving - 1`` before it is the
+    difference of two running sums, the other one read by joining on the
+    position ``moving`` rows back.
     """
-    jobs = _finished_with_take(spark, folder)
-    timed = jobs.withColumn("_hour", F.floor(F.unix_micros("start_time") / F.lit(chunk_micros)))
-    pos = chunked_positions(timed, "user_name", "_hour", ["start_time", "job_id", "event_time"], sums=("take_time",))
+    jobs = _finished_with_take(spark, folder).withColumn("_t", F.unix_micros("start_time"))
+    timed = time_chunks(jobs, "user_name", "_t", chunk_micros, chunk_rows)
+    pos = chunked_positions(timed, "user_name", "_chunk", ["start_time", "job_id", "event_time"], sums=("take_time",))
     back = at_offset(pos, "user_name", ["_run_take_time"], -moving, "back")
     window_sum = F.col("_run_take_time") - F.coalesce(F.col("back_run_take_time"), F.lit(0))
     window_rows = F.least(F.col("_pos"), F.lit(moving))

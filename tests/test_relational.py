@@ -192,3 +192,23 @@ def test_duration_ranks_match_whole_user_windows(spark, sf01):
     )
     got = windows.user_job_duration_rank(spark, sf01)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_time_chunks_split_busy_buckets_and_keep_positions(spark):
+    from pyspark.sql import Window
+
+    rng = random.Random(23)
+    rows = [(rng.choice(["hot"] * 8 + ["a", None]), rng.randrange(0, 1_000), rng.randrange(0, 99)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    chunked = windows.time_chunks(df, "k", "t", 200, target_rows=7)
+    per_chunk = chunked.groupBy("k", "_chunk").count().collect()
+    assert max(r["count"] for r in per_chunk) <= 40
+    assert len(per_chunk) > 50
+    pos = windows.chunked_positions(chunked, "k", "_chunk", ["t", "id"])
+    want = df.select("k", "t", "id", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")).alias("p"))
+    assert sorted(((r.k, r.t, r.id, r._pos) for r in pos.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_small_chunks_give_the_same_gaps_and_totals(spark, sf001):
+    for fn in (windows.user_job_gaps, windows.user_running_job_count):
+        assert sorted(map(tuple, fn(spark, sf001, chunk_rows=3).collect()), key=str) == sorted(map(tuple, fn(spark, sf001).collect()), key=str)
