@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load
-from skein.records import engine_of, final_records, status, utc_date, utc_instant
+from skein.records import distinct_rows, engine_of, final_records, status, utc_date, utc_instant
 
 # Largest registry or dimension table shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -171,8 +171,8 @@ def variables_explode(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_job_inner_join(spark: SparkSession, folder: str) -> DataFrame:
     """Requests joined to the jobs they started, by request id."""
-    requests = load(spark, folder, "instructions").distinct().select("request_id", "sent_at", "user_name")
-    jobs = load(spark, folder, "job_events").distinct().select("request_id", "job_id", "job_status", "event_time")
+    requests = distinct_rows(load(spark, folder, "instructions"), ["request_id"]).select("request_id", "sent_at", "user_name")
+    jobs = distinct_rows(load(spark, folder, "job_events"), ["request_id"]).select("request_id", "job_id", "job_status", "event_time")
     return requests.join(jobs, "request_id").select(
         "request_id", "sent_at", "user_name", "job_id", "job_status", "event_time"
     )
@@ -277,7 +277,7 @@ def job_intervals(job_events: DataFrame) -> DataFrame:
     with the latest event time, then the greatest run time. Columns:
     engine_info, job_id, s, e.
     """
-    finals = final_records(job_events).where(F.col("take_time").isNotNull())
+    finals = final_records(job_events, cluster_by=["job_id"]).where(F.col("take_time").isNotNull())
     per_job = latest_by_key(finals.select("job_id", "event_time", "take_time", "start_time"), ["job_id"], ["event_time", "take_time"])
     start = F.unix_micros("start_time")
     return per_job.select(

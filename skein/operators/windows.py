@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.config import load
 from skein.operators.relational import dedupe_by_key
-from skein.records import MICROS_PER_SECOND, engine_of, final_records, finished_records, seconds_between, status, utc_date
+from skein.records import MICROS_PER_SECOND, distinct_rows, engine_of, final_records, finished_records, seconds_between, status, utc_date
 
 
 # ---------------------------------------------------------------------------
@@ -159,7 +159,7 @@ def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MIC
     user sends many requests), and the previous and next request are found by
     joining on the position, so no task holds all of one user.
     """
-    requests = dedupe_by_key(load(spark, folder, "instructions").distinct(), ["request_id"], ["sent_at", "instruction"])
+    requests = dedupe_by_key(distinct_rows(load(spark, folder, "instructions"), ["request_id"]), ["request_id"], ["sent_at", "instruction"])
     timed = requests.select("user_name", "request_id", "sent_at", F.unix_micros("sent_at").alias("_t"))
     pos = chunked_positions(time_chunks(timed, "user_name", "_t", chunk_micros, chunk_rows), "user_name", "_chunk", ["sent_at", "request_id"])
     with_prev = at_offset(pos, "user_name", ["request_id", "sent_at"], -1, "prev_")
@@ -234,7 +234,7 @@ def job_listing_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _slowest_per_job(spark: SparkSession, folder: str) -> DataFrame:
-    finished = finished_records(load(spark, folder, "job_events")).where(F.col("take_time").isNotNull())
+    finished = finished_records(load(spark, folder, "job_events"), cluster_by=["job_id"]).where(F.col("take_time").isNotNull())
     return finished.groupBy("job_id").agg(F.max("take_time").alias("take_time"))
 
 

@@ -59,15 +59,27 @@ def engine_of(job_id: str | Column = "job_id") -> Column:
     return F.regexp_extract(col(job_id), r"^(.*)_", 1)
 
 
-def final_records(job_events: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+    """``df`` without repeated rows.
+
+    With ``cluster_by``, rows are first hashed on those columns: equal rows land
+    in the same partition, so the de-duplication needs no shuffle of its own and
+    a later grouping or join on the same columns reuses the partitioning. This
+    trades the per-partition pre-de-duplication for one shuffle fewer, which
+    pays when repeats are rare.
+    """
+    return (df.repartition(*cluster_by) if cluster_by else df).distinct()
+
+
+def final_records(job_events: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Distinct job reply rows whose status is final (FINISH or ERROR).
 
     Filtering first keeps the duplicate removal to the final rows only; the
     predicate depends on the row alone, so both orders give the same rows.
     """
-    return job_events.where(status().isin(*FINAL_STATUSES)).distinct()
+    return distinct_rows(job_events.where(status().isin(*FINAL_STATUSES)), cluster_by)
 
 
-def finished_records(job_events: DataFrame) -> DataFrame:
+def finished_records(job_events: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Distinct job reply rows whose status is FINISH."""
-    return job_events.where(status() == "FINISH").distinct()
+    return distinct_rows(job_events.where(status() == "FINISH"), cluster_by)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load, run_dir
-from skein.records import FINAL_STATUSES, status
+from skein.records import FINAL_STATUSES, distinct_rows, status
 
 
 class VersionedTable:
@@ -136,7 +136,7 @@ def job_history(records: DataFrame) -> DataFrame:
 def merge_job_batch(records: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The distinct reply records after adding ``batch``; the job history is derived from them."""
     rows = batch if records is None else records.unionByName(batch)
-    return rows.distinct()
+    return distinct_rows(rows, ["job_id"])
 
 
 def job_status_merge(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
