@@ -38,7 +38,7 @@ def test_pick_one_per_key_is_a_partial_aggregate(spark, sf01):
 
 def test_hot_user_windows_are_chunked(spark, sf01):
     p = plan(windows.user_running_job_count(spark, sf01))
-    assert "user_name" in p and "_hour" in p
+    assert "user_name" in p and "_chunk" in p
 
 
 def test_hashes_are_reduced_before_the_shuffle(spark, sf01):
