@@ -200,21 +200,30 @@ def user_running_job_count(
     )
 
 
-def count_in_trailing_range(df: DataFrame, key: str, t: str, width: int) -> DataFrame:
+def count_in_trailing_range(df: DataFrame, key: str, t: str, width: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each row, the rows of the same ``key`` whose ``t`` lies in ``[t - width, t]``.
 
-    ``t`` is an integer (epoch microseconds here). A window over a whole key
-    would put each key in one task; instead the time axis is cut into buckets of
-    ``width`` and each window partition is one (key, bucket) plus a copy of the
-    previous bucket as context, which is all a trailing range of ``width`` can
-    reach. Context rows are counted but not returned.
+    ``t`` is an integer (epoch microseconds here). The count is the difference
+    of two prefix counts: rows up to ``t`` (equal times included) minus rows
+    before ``t - width``. Rows are first counted per (key, t); each distinct time
+    also adds a lookup point at ``t - width`` with weight 0, ordered before data
+    at the same time. One prefix sum over data and lookup points, computed in
+    time slices (:func:`time_chunks`, :func:`chunked_positions`), gives both
+    counts; they meet again by exact joins on (key, t). No window or join
+    partition holds a whole key, however busy it is.
     """
-    b = F.floor(F.col(t) / F.lit(width))
-    own = df.withColumn("_bucket", b).withColumn("_own", F.lit(True))
-    context = df.withColumn("_bucket", b + 1).withColumn("_own", F.lit(False))
-    w = Window.partitionBy(key, "_bucket").orderBy(t).rangeBetween(-width, 0)
-    counted = own.unionByName(context).withColumn("in_range", F.count(F.lit(1)).over(w))
-    return counted.where("_own").drop("_bucket", "_own")
+    hist = df.groupBy(F.col(key).alias("_key"), F.col(t).alias("_t")).agg(F.count(F.lit(1)).alias("_w"))
+    data = hist.select("_key", "_t", F.lit(1).alias("_kind"), "_w", F.col("_t").alias("_for"))
+    lookups = hist.select("_key", (F.col("_t") - F.lit(width)).alias("_t"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_w"), F.col("_t").alias("_for"))
+    points = data.unionByName(lookups)
+    sliced = time_chunks(points, "_key", "_t", width, chunk_rows)
+    summed = chunked_positions(sliced, "_key", "_chunk", ["_t", "_kind"], sums=("_w",))
+    upto = summed.where("_kind = 1").select("_key", F.col("_for").alias("_at"), F.col("_run__w").alias("_upto"))
+    before = summed.where("_kind = 0").select(F.col("_key").alias("_bk"), F.col("_for").alias("_bat"), F.col("_run__w").alias("_before"))
+    counts = upto.join(before, F.col("_key").eqNullSafe(F.col("_bk")) & (F.col("_at") == F.col("_bat")))
+    counts = counts.select("_key", "_at", (F.col("_upto") - F.col("_before")).alias("in_range"))
+    out = df.join(counts, F.col(key).eqNullSafe(F.col("_key")) & (F.col(t) == F.col("_at")))
+    return out.drop("_key", "_at")
 
 
 def engine_jobs_last_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -212,3 +212,12 @@ def test_time_chunks_split_busy_buckets_and_keep_positions(spark):
 def test_small_chunks_give_the_same_gaps_and_totals(spark, sf001):
     for fn in (windows.user_job_gaps, windows.user_running_job_count):
         assert sorted(map(tuple, fn(spark, sf001, chunk_rows=3).collect()), key=str) == sorted(map(tuple, fn(spark, sf001).collect()), key=str)
+
+
+def test_trailing_range_with_tiny_slices_and_null_keys(spark):
+    rng = random.Random(29)
+    rows = [(rng.choice(["a", "a", "a", "b", None]), rng.randrange(0, 3_000)) for _ in range(300)] + [("a", 500)] * 4
+    df = spark.createDataFrame(rows, "key string, t long")
+    got = sorted(((r.key, r.t, r.in_range) for r in windows.count_in_trailing_range(df, "key", "t", 100, chunk_rows=3).collect()), key=str)
+    want = sorted(((k, t, sum(1 for k2, t2 in rows if k2 == k and t - 100 <= t2 <= t)) for k, t in rows), key=str)
+    assert got == want
