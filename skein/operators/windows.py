@@ -88,15 +88,14 @@ def time_chunks(df: DataFrame, key: str, t: str, width: int, target_rows: int =
     and bucket of ``width``; a bucket with more rows is cut into proportionally
     narrower slices, so a busy key gets many chunks and a quiet one few.
     ``_chunk`` grows with ``t``, as :func:`chunked_positions` needs. The counts
-    have one row per key and bucket; they are broadcast when that table is
-    small and joined by a shuffle otherwise.
+    have one row per key and bucket; adaptive execution measures them after
+    they are computed and broadcasts them only if they are small, otherwise the
+    join is a shuffle join whose skewed partitions Spark splits.
     """
-    from skein.operators.relational import join_broadcast
-
     bucket = F.floor(F.col(t) / F.lit(width))
     counts = df.groupBy(F.col(key).alias("_k"), bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_rows"))
     slices = counts.select("_k", "_b", F.least(F.ceil(F.col("_rows") / F.lit(target_rows)), F.lit(MAX_SLICES)).alias("_slices"))
-    joined = join_broadcast(df.withColumn("_b0", bucket), slices, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b0") == F.col("_b")))
+    joined = df.withColumn("_b0", bucket).join(slices, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_b0") == F.col("_b")))
     offset = F.col(t) - F.col("_b") * F.lit(width)
     piece = F.floor(offset * F.col("_slices") / F.lit(width))
     return joined.withColumn("_chunk", F.col("_b") * F.lit(MAX_SLICES) + piece).drop("_k", "_b", "_b0", "_slices")
