@@ -110,3 +110,15 @@ def test_job_history_matches_python(spark, sf01):
             best[r["job_id"]] = (rank, s)
     got = {r.job_id: (r.status, r.n_records) for r in merge.job_status_merge(spark, sf01).collect()}
     assert got == {j: (b[1], len(records[j])) for j, b in best.items()}
+
+
+def test_status_pivot_unpivots_to_grouped_counts(spark, sf01):
+    from skein.operators import aggregates
+    from skein.records import engine_of, final_records, status
+
+    wide = aggregates.status_pivot_by_engine(spark, sf01)
+    back = {(r.engine_info, r.status): r.jobs for r in aggregates.status_unpivot(wide).collect()}
+    finals = final_records(aggregates.load(spark, sf01, "job_events"))
+    grouped = {(r.e, r.s): r.n for r in finals.groupBy(engine_of().alias("e"), status().alias("s")).count().withColumnRenamed("count", "n").collect()}
+    engines = {e for e, _ in grouped}
+    assert back == {(e, s): grouped.get((e, s), 0) for e in engines for s in ("FINISH", "ERROR")}
