@@ -19,6 +19,7 @@ FINAL_STATUSES = ("FINISH", "ERROR")
 
 
 def col(c: str | Column) -> Column:
+    """A column given by name or as a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -35,6 +36,7 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def utc_hour(ts: str | Column) -> Column:
+    """The UTC hour (0-23) of an instant, independent of the session time zone."""
     micros_of_day = F.pmod(F.unix_micros(col(ts)), F.lit(MICROS_PER_DAY))
     return F.floor(micros_of_day / F.lit(3_600 * MICROS_PER_SECOND)).cast("int")
 

@@ -55,6 +55,7 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header in the dialect of :data:`CSV_OPTIONS`; fails if ``path`` exists."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
