@@ -131,3 +131,21 @@ def test_status_counts_follow_changes_across_batches(spark, scratch_dir):
     add_file(spark, src, [("j1", utc(0, 30), "RUNNING"), ("j2", utc(0, 40), "ERROR")], schema)
     assert run() == {"FINISH": 1, "ERROR": 2}
     assert run() == {"FINISH": 1, "ERROR": 2}
+
+
+def test_named_stream_is_listed_and_stopped_by_name(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    schema = ("job_id string, event_time timestamp, start_time timestamp, take_time long, user_name string, "
+              "job_status string, success boolean, data_type string")
+    t = utc(0, 0)
+    add_file(spark, src, [("j1", t, t, 1, "u", "FINISH", True, "pre")], schema)
+    replies = streams.folder_stream(spark, src, schema)
+    query = streams.stream_named_restart_from(replies, out, ckpt, "replies_live", available_now=False)
+    try:
+        query.processAllAvailable()
+        assert streams.find_stream(spark, "replies_live") is query
+    finally:
+        assert streams.stop_stream(spark, "replies_live")
+    assert streams.find_stream(spark, "replies_live") is None
+    assert not streams.stop_stream(spark, "replies_live")
+    assert spark.read.parquet(out).count() == 1
