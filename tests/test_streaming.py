@@ -143,7 +143,7 @@ def test_named_stream_is_listed_and_stopped_by_name(spark, scratch_dir):
     query = streams.stream_named_restart_from(replies, out, ckpt, "replies_live", available_now=False)
     try:
         query.processAllAvailable()
-        assert streams.find_stream(spark, "replies_live") is query
+        assert streams.find_stream(spark, "replies_live").id == query.id
     finally:
         assert streams.stop_stream(spark, "replies_live")
     assert streams.find_stream(spark, "replies_live") is None
