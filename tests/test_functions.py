@@ -122,3 +122,43 @@ def test_status_pivot_unpivots_to_grouped_counts(spark, sf01):
     grouped = {(r.e, r.s): r.n for r in finals.groupBy(engine_of().alias("e"), status().alias("s")).count().withColumnRenamed("count", "n").collect()}
     engines = {e for e, _ in grouped}
     assert back == {(e, s): grouped.get((e, s), 0) for e in engines for s in ("FINISH", "ERROR")}
+
+
+def test_random_split_keeps_every_row_once(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from skein.records import status
+
+    jobs = scalar.load(spark, sf01, "job_events").select("job_id", "event_time", status().alias("s"), F.monotonically_increasing_id().alias("rid"))
+    train, held = jobs.randomSplit([0.8, 0.2], seed=3)
+    a, b = {r.rid for r in train.collect()}, {r.rid for r in held.collect()}
+    assert not a & b and len(a) + len(b) == jobs.count()
+
+
+def test_crosstab_matches_grouped_counts(spark, sf01):
+    jobs = scalar.load(spark, sf01, "job_events")
+    tab = jobs.crosstab("mode", "data_type").collect()
+    grouped = {(r["mode"], r["data_type"]): r["count"] for r in jobs.groupBy("mode", "data_type").count().collect()}
+    for row in tab:
+        for col, n in row.asDict().items():
+            if col != "mode_data_type":
+                assert n == grouped.get((row["mode_data_type"], col), 0)
+
+
+def test_sort_within_partitions_keeps_partitions(spark, sf01):
+    lines = scalar.load(spark, sf01, "text_lines").repartition(4, "path")
+    sorted_parts = lines.sortWithinPartitions("path", "line_no").rdd.glom().map(lambda rows: [(r.path, r.line_no) for r in rows]).collect()
+    assert all(p == sorted(p) for p in sorted_parts) and sum(map(len, sorted_parts)) == lines.count()
+
+
+def test_xpath_reads_values_from_xml_text(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up document text for the test.
+    df = spark.createDataFrame([("<doc id='7'><name>A &amp; B</name><order key='1'/><order key='2'/></doc>",)], "x string")
+    row = df.select(
+        F.xpath_string("x", F.lit("/doc/name")).alias("name"),
+        F.xpath_long("x", F.lit("/doc/@id")).alias("id"),
+        F.xpath("x", F.lit("/doc/order/@key")).alias("keys"),
+    ).first()
+    assert (row.name, row.id, row.keys) == ("A & B", 7, ["1", "2"])
