@@ -149,3 +149,48 @@ def test_named_stream_is_listed_and_stopped_by_name(spark, scratch_dir):
     assert streams.find_stream(spark, "replies_live") is None
     assert not streams.stop_stream(spark, "replies_live")
     assert spark.read.parquet(out).count() == 1
+
+
+def split_into_files(spark, folder: str, name: str, target: str, parts: int = 3) -> list:
+    """The topic records as ``parts`` consecutive ranges of broker time, to arrive one run at a time."""
+    rows = streams.load(spark, folder, name)
+    lo, hi = rows.select(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    step = (hi - lo) // parts + 1
+    piece = F.floor((F.unix_micros("timestamp") - F.lit(lo)) / F.lit(step))
+    return [rows.where(piece == i) for i in range(parts)]
+
+
+def run_in_parts(spark, sf001, scratch_dir, start):
+    """Feed the topic table as three files, in broker-time order, over three runs with one checkpoint."""
+    src = os.path.join(scratch_dir, "in")
+    for piece in split_into_files(spark, sf001, "topic_records", src):
+        piece.coalesce(1).write.mode("append").parquet(src)
+        schema = streams.load(spark, sf001, "topic_records").schema
+        for q in start(streams.folder_stream(spark, src, schema)):
+            streams.run_available(q)
+
+
+def test_topic_streams_restart_without_loss_or_repeats(spark, sf001, scratch_dir):
+    out = {k: os.path.join(scratch_dir, k) for k in ("good", "bad", "copy", "totals", "upsert", "ck1", "ck2", "ck3", "ck4")}
+    engines = streams.load(spark, sf001, "engines")
+
+    def start(stream):
+        return [
+            *streams.topic_ingest_from(stream, out["good"], out["bad"], out["ck1"]),
+            streams.topic_to_files_from(stream, out["copy"], out["ck2"]),
+            streams.user_running_totals_from(stream, out["totals"], out["ck3"]),
+            streams.event_batch_upsert_from(stream, out["upsert"], out["ck4"]),
+        ]
+
+    run_in_parts(spark, sf001, scratch_dir, start)
+    one_pass_good = sorted(map(tuple, streams.topic_ingest_stream(spark, sf001).collect()), key=str)
+    assert sorted(map(tuple, streams.read_good_events(spark, out["good"]).collect()), key=str) == one_pass_good
+    copy = sorted(map(tuple, spark.read.parquet(out["copy"]).select(*streams.RAW_TOPIC_COLUMNS).collect()), key=str)
+    assert copy == sorted(map(tuple, streams.stream_topic_to_files(spark, sf001).collect()), key=str)
+    def rounded(df):
+        return sorted(((r.user_name, r.events, r.purchases, round(r.amount_sum, 6), r.last_event_time) for r in df.collect()), key=str)
+
+    assert rounded(merge.VersionedTable(spark, out["totals"]).current()) == rounded(streams.user_running_totals(spark, sf001))
+    upserted = merge.VersionedTable(spark, out["upsert"]).current().select("user_name", "event_id", "event_type", "event_time")
+    assert sorted(map(tuple, upserted.collect()), key=str) == sorted(map(tuple, streams.event_batch_upsert(spark, sf001).collect()), key=str)
+    assert engines.count() > 0
