@@ -194,3 +194,22 @@ def test_topic_streams_restart_without_loss_or_repeats(spark, sf001, scratch_dir
     upserted = merge.VersionedTable(spark, out["upsert"]).current().select("user_name", "event_id", "event_type", "event_time")
     assert sorted(map(tuple, upserted.collect()), key=str) == sorted(map(tuple, streams.event_batch_upsert(spark, sf001).collect()), key=str)
     assert engines.count() > 0
+
+
+def test_running_totals_keep_events_whose_time_is_late(spark, scratch_dir):
+    import json
+
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("in", "out", "ckpt"))
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int"
+
+    def record(offset, eid, ts, broker):
+        # Made-up app events for the test; the third arrives after newer ones, with an old event time.
+        value = json.dumps({"event_id": eid, "user": "u1", "type": "purchase", "ts": ts, "amount": 1.0}).encode()
+        return (b"u1", value, "app-events", 0, offset, broker, 1)
+
+    add_file(spark, src, [record(1, 1, "2024-01-01T00:00:00Z", utc(0, 0)), record(2, 2, "2024-01-01T05:00:00Z", utc(5, 0))], schema)
+    streams.run_available(streams.user_running_totals_from(streams.folder_stream(spark, src, schema), out, ckpt))
+    add_file(spark, src, [record(3, 3, "2024-01-01T00:30:00Z", utc(5, 1)), record(4, 2, "2024-01-01T05:00:00Z", utc(5, 2))], schema)
+    streams.run_available(streams.user_running_totals_from(streams.folder_stream(spark, src, schema), out, ckpt))
+    row = merge.VersionedTable(spark, out).current().first()
+    assert (row.events, row.purchases, row.amount_sum) == (3, 3, 3.0)
