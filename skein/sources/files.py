@@ -180,7 +180,7 @@ def xml_doc_summary(docs: DataFrame) -> DataFrame:
         "_id",
         "name",
         "city",
-        F.coalesce(F.size("order"), F.lit(0)).cast("int").alias("n_orders"),
+        F.when(F.col("order").isNotNull(), F.size("order")).otherwise(F.lit(0)).cast("int").alias("n_orders"),
         F.when(F.size(totals) > 0, F.aggregate(totals, F.lit(0.0), lambda acc, t: acc + t)).alias("sum_total"),
     )
 
