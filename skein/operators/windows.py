@@ -54,6 +54,16 @@ def chunked_positions(df: DataFrame, key: str, chunk: str, order: list, sums: tu
     return out.drop(*drop)
 
 
+def range_chunks(df: DataFrame, key: str, order: list) -> DataFrame:
+    """Add ``_chunk``: the range partition of each row when sorted by ``key`` and ``order``.
+
+    Spark samples the sort keys and cuts them into ranges of about equal size,
+    so one key with very many rows spans many chunks; chunk numbers grow along
+    the order, as :func:`chunked_positions` needs.
+    """
+    return df.repartitionByRange(key, *order).withColumn("_chunk", F.spark_partition_id())
+
+
 def at_offset(df: DataFrame, key: str, columns: list[str], shift: int, prefix: str) -> DataFrame:
     """Add the ``columns`` of the row ``shift`` positions away within the same key.
 
@@ -117,7 +127,8 @@ def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     its place among the user's distinct run times, so no window ever holds a
     user's rows. Rows get their quartile from their run time's group; only a
     group that straddles a quartile boundary (at most three per user) is ordered
-    by job id and event time to place its rows.
+    by job id and event time to place its rows, in range partitions so that
+    even one very large group is spread over many tasks.
     """
     jobs = _finished_with_take(spark, folder).select("user_name", "job_id", "take_time", "event_time")
     hist = jobs.groupBy("user_name", "take_time").agg(F.count(F.lit(1)).alias("c"))
@@ -135,10 +146,10 @@ def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = jobs.join(ranks, F.col("user_name").eqNullSafe(F.col("_u")) & (F.col("take_time") == F.col("_t")))
     whole = joined.where(F.col("q_first") == F.col("q_last")).withColumn("quartile", F.col("q_first"))
-    split = joined.where(F.col("q_first") != F.col("q_last"))
-    in_group = F.row_number().over(Window.partitionBy("user_name", "take_time").orderBy("job_id", "event_time"))
-    split = split.withColumn("quartile", ntile_of(F.col("rnk") + in_group - 1, F.col("n"), 4))
-    placed = whole.unionByName(split)
+    split = joined.where(F.col("q_first") != F.col("q_last")).withColumn("_grp", F.struct("user_name", "take_time"))
+    ordered = chunked_positions(range_chunks(split, "_grp", ["job_id", "event_time"]), "_grp", "_chunk", ["job_id", "event_time"])
+    split = ordered.withColumn("quartile", ntile_of(F.col("rnk") + F.col("_pos") - 1, F.col("n"), 4))
+    placed = whole.unionByName(split.select(*whole.columns))
     pct = F.when(F.col("n") > 1, (F.col("rnk") - 1) / (F.col("n") - 1)).otherwise(F.lit(0.0))
     return placed.select(
         "user_name",

@@ -221,3 +221,23 @@ def test_trailing_range_with_tiny_slices_and_null_keys(spark):
     got = sorted(((r.key, r.t, r.in_range) for r in windows.count_in_trailing_range(df, "key", "t", 100, chunk_rows=3).collect()), key=str)
     want = sorted(((k, t, sum(1 for k2, t2 in rows if k2 == k and t - 100 <= t2 <= t)) for k, t in rows), key=str)
     assert got == want
+
+
+def test_positions_in_range_chunks_split_one_large_group(spark):
+    from pyspark.sql import Window
+
+    rows = [("hot", i % 7, i) for i in range(900)] + [("cold", 1, i) for i in range(5)] + [(None, 2, 1)]
+    df = spark.createDataFrame(rows, "k string, a long, b long").repartition(6)
+    # Tiny partitions would be merged by adaptive execution; keep them apart to see the split.
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        chunked = windows.range_chunks(df, "k", ["a", "b"])
+        assert chunked.where("k = 'hot'").select("_chunk").distinct().count() > 3
+        pos = windows.chunked_positions(chunked, "k", "_chunk", ["a", "b"])
+        got = sorted(((r.k, r.a, r.b, r._pos) for r in pos.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = df.select("k", "a", "b", F.row_number().over(Window.partitionBy("k").orderBy("a", "b")).alias("p"))
+    assert got == sorted(map(tuple, want.collect()), key=str)
