@@ -162,16 +162,18 @@ def user_job_duration_rank(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def user_job_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Time between a user's consecutive requests, with the neighbouring request ids.
 
-    Positions are counted per time slice of a user (an hour, cut finer where a
-    user sends many requests), and the previous and next request are found by
-    joining on the position, so no task holds all of one user.
+    Positions are counted per range partition of the requests sorted by user,
+    time and id (Spark cuts a busy user into many ranges), and the previous and
+    next request are found by joining on the position, so no task holds all of
+    one user.
     """
     requests = dedupe_by_key(distinct_rows(load(spark, folder, "instructions"), ["request_id"]), ["request_id"], ["sent_at", "instruction"])
-    timed = requests.select("user_name", "request_id", "sent_at", F.unix_micros("sent_at").alias("_t"))
-    pos = chunked_positions(time_chunks(timed, "user_name", "_t", chunk_micros, chunk_rows), "user_name", "_chunk", ["sent_at", "request_id"])
+    timed = requests.select("user_name", "request_id", "sent_at")
+    order = ["sent_at", "request_id"]
+    pos = chunked_positions(range_chunks(timed, "user_name", order), "user_name", "_chunk", order)
     with_prev = at_offset(pos, "user_name", ["request_id", "sent_at"], -1, "prev_")
     both = at_offset(with_prev, "user_name", ["request_id"], 1, "next_")
     return both.select(
@@ -184,19 +186,17 @@ def user_job_gaps(spark: SparkSession, folder: str, chunk_micros: int = HOUR_MIC
     )
 
 
-def user_running_job_count(
-    spark: SparkSession, folder: str, chunk_micros: int = HOUR_MICROS, moving: int = 5, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
+def user_running_job_count(spark: SparkSession, folder: str, moving: int = 5) -> DataFrame:
     """Running and moving totals of each user's run time by row position.
 
-    The running count and sum are prefix sums over time slices of a user; the
-    moving average over this row and the ``moving - 1`` before it is the
-    difference of two running sums, the other one read by joining on the
-    position ``moving`` rows back.
+    The running count and sum are prefix sums over range partitions of a
+    user's jobs in order; the moving average over this row and the
+    ``moving - 1`` before it is the difference of two running sums, the other
+    one read by joining on the position ``moving`` rows back.
     """
-    jobs = _finished_with_take(spark, folder).withColumn("_t", F.unix_micros("start_time"))
-    timed = time_chunks(jobs, "user_name", "_t", chunk_micros, chunk_rows)
-    pos = chunked_positions(timed, "user_name", "_chunk", ["start_time", "job_id", "event_time"], sums=("take_time",))
+    jobs = _finished_with_take(spark, folder)
+    order = ["start_time", "job_id", "event_time"]
+    pos = chunked_positions(range_chunks(jobs, "user_name", order), "user_name", "_chunk", order, sums=("take_time",))
     back = at_offset(pos, "user_name", ["_run_take_time"], -moving, "back")
     window_sum = F.col("_run_take_time") - F.coalesce(F.col("back_run_take_time"), F.lit(0))
     window_rows = F.least(F.col("_pos"), F.lit(moving))

@@ -209,9 +209,19 @@ def test_time_chunks_split_busy_buckets_and_keep_positions(spark):
     assert sorted(((r.k, r.t, r.id, r._pos) for r in pos.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_small_chunks_give_the_same_gaps_and_totals(spark, sf001):
+def test_gaps_and_totals_do_not_depend_on_the_number_of_ranges(spark, sf001):
+    def rows(fn, parts):
+        # Tiny partitions would be merged by adaptive execution; keep them apart.
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            return sorted(map(tuple, fn(spark, sf001).collect()), key=str)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
     for fn in (windows.user_job_gaps, windows.user_running_job_count):
-        assert sorted(map(tuple, fn(spark, sf001, chunk_rows=3).collect()), key=str) == sorted(map(tuple, fn(spark, sf001).collect()), key=str)
+        assert rows(fn, 1) == rows(fn, 37)
 
 
 def test_trailing_range_with_tiny_slices_and_null_keys(spark):
