@@ -240,7 +240,7 @@ def engine_jobs_last_hour(spark: SparkSession, folder: str) -> DataFrame:
     """For each job, how many jobs its engine started in the hour up to its start."""
     pairs = load(spark, folder, "job_events").select("job_id", "start_time").distinct()
     timed = pairs.select("job_id", "start_time", engine_of().alias("engine"), F.unix_micros("start_time").alias("t"))
-    counted = count_in_trailing_range(timed, "engine", "t", 3_600 * MICROS_PER_SECOND)
+    counted = count_in_trailing_range(timed, "engine", "t", HOUR_MICROS)
     return counted.select("job_id", "start_time", F.col("in_range").alias("jobs_last_hour"))
 
 
