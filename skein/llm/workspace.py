@@ -24,7 +24,7 @@ class Workspace:
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this run and return the stored rows."""
         path = f"{self.path}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
