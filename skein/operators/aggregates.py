@@ -80,13 +80,15 @@ def take_time_moments(spark: SparkSession, folder: str) -> DataFrame:
     """Spread, shape and correlation of run time (and output length) by mode."""
     finals = final_records(load(spark, folder, "job_events")).where(F.col("take_time").isNotNull())
     xy = finals.select("mode", F.col("take_time").cast("double").alias("x"), F.length("data").cast("double").alias("y"))
+    # Null where either side doesn't vary; the built-in correlation would divide by zero.
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return xy.groupBy("mode").agg(
         F.count(F.lit(1)).alias("n"),
         F.stddev_samp("x").alias("stddev_samp"),
         F.var_pop("x").alias("var_pop"),
         F.skewness("x").alias("skewness"),
         F.kurtosis("x").alias("kurtosis"),
-        F.corr("x", "y").alias("corr"),
+        correlation.alias("corr"),
         F.covar_samp("x", "y").alias("covar_samp"),
     )
 

@@ -152,9 +152,18 @@ SAMPLE_FRACTIONS = {"RUNNING": 0.01, "FINISH": 0.05, "ERROR": 0.5}
 
 
 def job_stratified_sample(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
-    """A reproducible sample of job replies, stratified by normalized status."""
-    jobs = load(spark, folder, "job_events").select("job_id", "job_status", status().alias("stratum"))
-    return jobs.sampleBy("stratum", SAMPLE_FRACTIONS, seed)
+    """A reproducible sample of job replies, stratified by normalized status.
+
+    Each row's draw is a hash of the row, the seed and the row's number among equal
+    rows, so the sample doesn't depend on how the table is stored or split.
+    """
+    jobs = load(spark, folder, "job_events")
+    rows = jobs.select("job_id", "job_status", status().alias("stratum"), F.xxhash64(*jobs.columns).alias("row"))
+    rows = rows.where(F.col("stratum").isin(*SAMPLE_FRACTIONS))
+    copies = rows.groupBy(*rows.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+    draw = F.pmod(F.xxhash64("row", "copy", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    fraction = F.coalesce(*(F.when(F.col("stratum") == s, F.lit(f)) for s, f in SAMPLE_FRACTIONS.items()))
+    return copies.where(draw < fraction).select("job_id", "job_status", "stratum")
 
 
 VARIABLES_SCHEMA = "array<struct<name:string,value:string>>"

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from skein.config import load, run_dir
 
 # Pattern for one line of the text sink's output, ``(word,count)``. Tokens hold no
-# CR or LF, so the greedy group takes everything up to the last comma.
-SINK_LINE = r"^\((.*),(-?\d+)\)$"
+# CR or LF but may hold other line separators, so the dot matches every character and
+# the greedy group takes everything up to the last comma.
+SINK_LINE = r"(?s)^\((.*),(-?\d+)\)\z"
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:

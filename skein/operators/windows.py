@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.config import load
+from skein.config import cut_lineage, load
 from skein.operators.relational import dedupe_by_key
 from skein.records import MICROS_PER_SECOND, distinct_rows, engine_of, final_records, finished_records, seconds_between, status, utc_date
 
@@ -59,9 +59,10 @@ def range_chunks(df: DataFrame, key: str, order: list) -> DataFrame:
 
     Spark samples the sort keys and cuts them into ranges of about equal size,
     so one key with very many rows spans many chunks; chunk numbers grow along
-    the order, as :func:`chunked_positions` needs.
+    the order, as :func:`chunked_positions` needs. The rows are stored with their
+    numbers: planned again for another reader, the ranges could be cut elsewhere.
     """
-    return df.repartitionByRange(key, *order).withColumn("_chunk", F.spark_partition_id())
+    return cut_lineage(df.repartitionByRange(key, *order).withColumn("_chunk", F.spark_partition_id()))
 
 
 def at_offset(df: DataFrame, key: str, columns: list[str], shift: int, prefix: str) -> DataFrame:

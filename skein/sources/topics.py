@@ -7,6 +7,8 @@ batch read of stored records and on ``spark.readStream.format("kafka")``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,13 @@ def instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
 
 
+def is_text(value: Column, *fields: str) -> Column:
+    """Whether each of ``fields`` is a JSON string in the object ``value`` spells, not a number, boolean or object."""
+    parsed = F.try_parse_json(value)
+    kinds = [F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant")) == "STRING" for field in fields]
+    return F.coalesce(reduce(Column.__and__, kinds), F.lit(False))
+
+
 def one_per_offset(records: DataFrame) -> DataFrame:
     """Records delivered twice at the same topic, partition and offset counted once."""
     return records.dropDuplicates(["topic", "partition", "offset"])
@@ -75,6 +84,7 @@ def parse_app_events(records: DataFrame) -> DataFrame:
             & F.col("v.event_id").isNotNull()
             & F.col("v.user").isNotNull()
             & F.col("v.type").isNotNull()
+            & is_text(F.col("raw"), "user", "type")
             & event_time.isNotNull()
         ).alias("good"),
     )
@@ -110,10 +120,10 @@ def parse_job_metrics(records: DataFrame) -> DataFrame:
     """Job-metrics records with valid fields: offset, partition, engine, metric, value, event_time."""
     raw = F.col("value").cast("string")
     parsed = records.where(F.col("topic") == JOB_METRICS).select(
-        "topic", "partition", "offset", F.when(F.is_valid_utf8(raw), F.from_json(raw, JOB_METRIC_SCHEMA)).alias("v")
+        "topic", "partition", "offset", raw.alias("raw"), F.when(F.is_valid_utf8(raw), F.from_json(raw, JOB_METRIC_SCHEMA)).alias("v")
     )
     event_time = instant(F.col("v.ts"))
-    ok = F.col("v.engine").isNotNull() & F.col("v.metric").isNotNull() & F.col("v.value").isNotNull() & event_time.isNotNull()
+    ok = F.col("v.engine").isNotNull() & F.col("v.metric").isNotNull() & F.col("v.value").isNotNull() & event_time.isNotNull() & is_text(F.col("raw"), "engine", "metric")
     return parsed.where(ok).select(
         "topic",
         "partition",
