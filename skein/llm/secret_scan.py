@@ -85,10 +85,13 @@ def randomness(token: Column, alphabet: Column) -> Column:
     """Probability that evenly drawn characters of ``alphabet`` look as uneven as ``token``.
 
     Near zero for words and names, evenly spread over 0 to 1 for random characters.
-    The three tests' probabilities are combined by Fisher's method.
+    Short tokens can't fill the alphabet, so its use is tested by quarters as well as
+    by characters. The tests' probabilities are combined by Fisher's method.
     """
     n, k = F.char_length(token).cast("double"), F.char_length(alphabet).cast("double")
-    return _let(F.struct(token.alias("token"), alphabet.alias("alphabet"), n.alias("n"), k.alias("k")), _battery)
+    quarters = F.concat(*(F.repeat(F.lit(q), F.floor(k / 4).cast("int")) for q in "0123"))
+    quarters = F.call_function("translate", token, alphabet, quarters)
+    return _let(F.struct(token.alias("token"), alphabet.alias("alphabet"), n.alias("n"), k.alias("k"), quarters.alias("quarters")), _battery)
 
 
 def _battery(v: Column) -> Column:
@@ -103,8 +106,12 @@ def _battery(v: Column) -> Column:
     foreign = F.char_length(F.call_function("translate", token, alphabet, F.lit("")))
     even = _upper_tail((squares * k / n - n + foreign * n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n))
 
-    half = F.floor(k / 2).cast("int")
-    sides = F.call_function("translate", token, alphabet, F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), half)))
+    in_quarter = [n - F.char_length(F.replace(v["quarters"], F.lit(q), F.lit(""))) for q in "0123"]
+    spread_out = 4 * sum(c * c for c in in_quarter) / n - n
+    # Wilson and Hilferty's normal form of a chi-squared value with three degrees of freedom.
+    by_quarter = _upper_tail((F.cbrt(F.greatest(F.lit(0.0), spread_out) / 3) - 25 / 27) / (2 / 27) ** 0.5)
+
+    sides = F.translate(v["quarters"], "0123", "0011")
     high = F.char_length(F.replace(sides, F.lit("0"), F.lit(""))).cast("double")
 
     def runs_test(both: Column) -> Column:
@@ -118,8 +125,8 @@ def _battery(v: Column) -> Column:
 
     runs = _let(2 * high * (n - high), runs_test)
     serial = _let(F.transform(characters, lambda c: F.instr(alphabet, c) - (k + 1) / 2), serial_test)
-    logs = -(F.log(even) + F.log(F.least(F.lit(1.0), runs)) + F.log(F.least(F.lit(1.0), serial)))
-    return _let(logs, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    logs = -sum(F.log(F.least(F.lit(1.0), p)) for p in (even, by_quarter, runs, serial))
+    return _let(logs, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
 
 
 def _encoding(token: Column) -> Column:
