@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load
@@ -161,18 +161,22 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # A list holds the matches of one document with one other.
     chained = matched.where(F.size("matches") > 1).mapInArrow(chain, f"id {kind}, source_id {kind}, a int, b int, c int, d int")
-    chained = work.store("chains", chained)
+    chained = work.store("chains", chained.withColumn("number", F.monotonically_increasing_id()))
 
     # Only the words around a chain go on; a word takes two bytes, and passages may reach beyond their seeds.
     margin = 2 * (SEED_WORDS + WINDOW)
 
-    def cut(rows: DataFrame, key: str, start: str, stop: str, name: str) -> DataFrame:
-        codes = texts.select(F.col("id").alias(key), "codes")
+    def side(key: str, start: str, stop: str, own: bool) -> Column:
         begin = F.greatest(F.lit(0), F.col(start) - margin)
-        piece = F.substring("codes", 2 * begin + 1, 2 * (F.col(stop) + margin - begin))
-        return rows.join(codes, key).withColumns({name: piece, f"{name}_from": begin}).drop("codes")
-
-    pieces = cut(cut(chained, "id", "a", "c", "own"), "source_id", "b", "d", "other")
+        return F.struct(F.col(key).alias("id"), begin.alias("begin"), (F.col(stop) + margin - begin).alias("length"), F.lit(own).alias("own"))
+
+    # Both sides of all chains are looked up at once, so the texts' words move a single time.
+    asked = chained.select("number", F.explode(F.array(side("id", "a", "c", True), side("source_id", "b", "d", False))).alias("side")).select("number", "side.*")
+    # One row stands for rows that repeat an id.
+    cut = asked.join(texts.select("id", "codes"), "id").select("number", "own", "begin", F.substring("codes", 2 * F.col("begin") + 1, 2 * F.col("length")).alias("piece"))
+    of = lambda own: F.max(F.when(F.col("own") == own, F.struct("piece", "begin")))
+    both = cut.groupBy("number").agg(of(True).alias("x"), of(False).alias("y"))
+    pieces = chained.join(both, "number").select("*", F.col("x.piece").alias("own"), F.col("y.piece").alias("other"), F.col("x.begin").alias("own_from"), F.col("y.begin").alias("other_from"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
