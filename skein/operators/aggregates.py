@@ -7,7 +7,7 @@ rows sends one partial value per partition, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load
@@ -168,13 +168,13 @@ def status_unpivot(wide: DataFrame) -> DataFrame:
 def hot_user_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's share of the day's app events.
 
-    The share is taken after counting per day and user, so the window over a
-    day sees one row per user, not one row per event.
+    Days are summed from the counts per user and joined back, so no task sees a
+    whole day's users.
     """
     events = unique_app_events(load(spark, folder, "topic_records")).where(F.col("user_name").isNotNull())
     per_user = events.groupBy(utc_date("event_time").alias("day"), "user_name").agg(F.count(F.lit(1)).alias("events"))
-    day_total = F.sum("events").over(Window.partitionBy("day"))
-    return per_user.select("day", "user_name", "events", (F.col("events") / day_total).alias("share"))
+    per_day = per_user.groupBy("day").agg(F.sum("events").alias("all_events"))
+    return per_user.join(per_day, "day").select("day", "user_name", "events", (F.col("events") / F.col("all_events")).alias("share"))
 
 
 def doc_order_value_by_city(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skein.config import load
+from skein.functions.json_values import is_object, json_field, json_value, texts_are_strings
 from skein.records import distinct_rows, engine_of, final_records, status, utc_date, utc_instant
 
 # Largest registry or dimension table shipped whole to every task.
@@ -166,14 +168,21 @@ def job_stratified_sample(spark: SparkSession, folder: str, seed: int = 7) -> Da
     return copies.where(draw < fraction).select("job_id", "job_status", "stratum")
 
 
-VARIABLES_SCHEMA = "array<struct<name:string,value:string>>"
+VARIABLE = StructType([StructField("name", StringType()), StructField("value", StringType())])
+
+
+def variable_list(text: Column) -> Column:
+    """A JSON list of variables as ``array<struct<name, value>>``; null unless all are objects with string fields."""
+    items = F.try_variant_get(json_value(text), "$", "array<variant>")
+    fits = F.forall(items, lambda v: is_object(v) & texts_are_strings(v, VARIABLE))
+    variables = F.transform(items, lambda v: F.struct(*(json_field(v, f"$.{name}", "string").alias(name) for name in VARIABLE.names)))
+    return F.when(fits, variables)
 
 
 def variables_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per bound variable of each request, with its position in the list."""
     requests = load(spark, folder, "instructions")
-    parsed = F.from_json("variables", VARIABLES_SCHEMA)
-    return requests.select("request_id", F.posexplode_outer(parsed).alias("pos", "var")).select(
+    return requests.select("request_id", F.posexplode_outer(variable_list(F.col("variables"))).alias("pos", "var")).select(
         "request_id", F.col("pos").cast("int").alias("pos"), F.col("var.name").alias("name"), F.col("var.value").alias("value")
     )
 

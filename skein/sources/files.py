@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skein.config import load, run_dir
+from skein.functions.json_values import is_object, json_value, texts_are_strings
 from skein.records import status
 
 # Timestamps in text formats: ISO-8601 with microseconds and the UTC offset.
@@ -102,21 +104,20 @@ INDEX_SOURCE_READ_SCHEMA = "title STRING, lang STRING, views BIGINT, published S
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str, corrupt: str = "corrupt") -> DataFrame:
-    """JSON lines read against ``schema``.
+    """JSON lines read against ``schema``, one row per line.
 
-    A line that is not valid JSON, or holds a field of the wrong type, is kept
-    whole in ``corrupt`` and its parsed fields are null; ``corrupt`` is null for
-    good lines.
+    A line that is not one valid JSON object, or holds a field of the wrong type, is
+    kept whole in ``corrupt`` and its parsed fields are null; ``corrupt`` is null for
+    good lines. An empty line is no object either.
     """
-    raw = (
-        spark.read.option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt)
-        .schema(f"{schema}, {corrupt} STRING")
-        .json(path)
-    )
-    fields = [c for c in raw.columns if c != corrupt]
-    good = F.col(corrupt).isNull()
-    return raw.select(*[F.when(good, F.col(c)).alias(c) for c in fields], corrupt)
+    kind = StructType.fromDDL(schema)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
+    parsed = F.from_json("value", StructType([*kind.fields, StructField(corrupt, StringType())]), options)
+    lines = spark.read.text(path).select("value", json_value(F.col("value")).alias("json"), parsed.alias("row"))
+    good = is_object("json") & texts_are_strings(F.col("json"), kind) & F.col("row")[corrupt].isNull()
+    checked = lines.select("value", "row", good.alias("good"))
+    fields = [F.when(F.col("good"), F.col("row")[c]).alias(c) for c in kind.names]
+    return checked.select(*fields, F.when(~F.col("good"), F.col("value")).alias(corrupt))
 
 
 def json_export(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.json_values import json_field, json_value
+
 APP_EVENTS = "app-events"
 JOB_METRICS = "job-metrics"
 
@@ -37,9 +39,8 @@ def instant(text: Column) -> Column:
 
 def is_text(value: Column, *fields: str) -> Column:
     """Whether each of ``fields`` is a JSON string in the object ``value`` spells, not a number, boolean or object."""
-    parsed = F.try_parse_json(value)
-    kinds = [F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant")) == "STRING" for field in fields]
-    return F.coalesce(reduce(Column.__and__, kinds), F.lit(False))
+    parsed = json_value(value)
+    return reduce(Column.__and__, [json_field(parsed, f"$.{field}", "string").isNotNull() for field in fields])
 
 
 def one_per_offset(records: DataFrame) -> DataFrame:
@@ -91,8 +92,11 @@ def parse_app_events(records: DataFrame) -> DataFrame:
 
 
 def good_app_events(records: DataFrame) -> DataFrame:
-    """Good app events, one row per distinct topic, partition and offset."""
-    return parse_app_events(one_per_offset(records)).where("good").drop("good")
+    """Good app events as delivered, so a record delivered twice is there twice.
+
+    For results that repeated rows don't change; others start from ``one_per_offset``.
+    """
+    return parse_app_events(records).where("good").drop("good")
 
 
 def unique_app_events(records: DataFrame) -> DataFrame:
@@ -100,7 +104,8 @@ def unique_app_events(records: DataFrame) -> DataFrame:
 
     Producer retries repeat an event at a later offset; the record with the
     smallest partition and offset stands for the event. Done as a ``min`` over a
-    struct, aggregated per partition before the shuffle.
+    struct, aggregated per partition before the shuffle; records delivered twice
+    don't change it.
     """
     events = good_app_events(records)
     first = F.min(F.struct("partition", "offset", "user_name", "event_type", "amount", "event_time", "timestamp"))

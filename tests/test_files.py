@@ -29,13 +29,18 @@ def test_json_lines_keep_bad_lines_aside(spark, scratch_dir):
         '{"title": "t2", "views": "7"}',
         '{"title": "t3", "lang": "en"',
         '{"lang": "de"}',
+        '{"title": 5}',
+        '{"title": "t4"} and more',
+        '{"title": "t5", "tags": ["a", 1]}',
+        "",
     ]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
-    got = {r.corrupt or r.title or r.lang: r for r in files.read_json_lines(spark, path, files.INDEX_SOURCE_READ_SCHEMA).collect()}
+    got = {r.title or r.lang or r.corrupt: r for r in files.read_json_lines(spark, path, files.INDEX_SOURCE_READ_SCHEMA).collect()}
     assert got["t1"].views == 3 and got["t1"].tags == ["a"] and got["t1"].corrupt is None
     assert got[lines[1]].title is None and got[lines[1]].views is None
     assert got[lines[2]].title is None
     assert got["de"].title is None and got["de"].corrupt is None
+    assert all(got[x].corrupt == x and got[x].title is None for x in lines[4:]) and len(got) == len(lines)
 
 
 def test_xml_round_trip_keeps_special_characters(spark, scratch_dir):

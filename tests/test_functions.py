@@ -162,3 +162,18 @@ def test_xpath_reads_values_from_xml_text(spark):
         F.xpath("x", F.lit("/doc/order/@key")).alias("keys"),
     ).first()
     assert (row.name, row.id, row.keys) == ("A & B", 7, ["1", "2"])
+
+
+def test_json_fields_keep_their_written_type(spark):
+    from skein.functions.json_values import is_object, json_field, json_value
+    from skein.operators.relational import variable_list
+
+    texts = ['{"n": 3, "s": "x", "d": 1.5}', '{"n": "3", "s": 5, "d": "1.5"}', '{"n": 3.5, "s": true, "d": 2}', '{"n": 3} more', '{"n": 3}, {}', "[3]", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("v", json_value("t"))
+    got = df.select(json_field("v", "$.n", "bigint"), json_field("v", "$.s", "string"), json_field("v", "$.d", "double"), is_object("v")).collect()
+    nothing = (None, None, None, False)
+    assert list(map(tuple, got)) == [(3, "x", 1.5, True), (None, None, None, True), (None, None, 2.0, True), *[nothing] * 5]
+
+    lists = ['[{"name": "a", "value": "1"}, {"name": "b"}]', '[{"name": "a", "value": 5}]', '{"name": "a", "value": "1"}', "[1]", "[]", '[{"name": "a"}', None]
+    df = spark.createDataFrame([(t,) for t in lists], "t string")
+    assert [r[0] for r in df.select(variable_list(df.t)).collect()] == [[("a", "1"), ("b", None)], None, None, None, [], None, None]
