@@ -115,7 +115,7 @@ def test_stratified_sample_stays_within_bounds(spark, sf01):
 def test_variables_explode_handles_bad_lists(spark):
     rows = [(1, '[{"name": "a", "value": "x"}, {"name": "b", "value": "y"}]'), (2, "[]"), (3, None), (4, '[{"name": "a"')]
     df = spark.createDataFrame(rows, "request_id long, variables string")
-    parsed = F.from_json("variables", relational.VARIABLES_SCHEMA)
+    parsed = relational.variable_list(F.col("variables"))
     out = df.select("request_id", F.posexplode_outer(parsed).alias("pos", "var"))
     got = sorted((r.request_id, r.pos, r.var.name if r.var else None) for r in out.collect())
     assert got == [(1, 0, "a"), (1, 1, "b"), (2, None, None), (3, None, None), (4, None, None)]
