@@ -4,7 +4,8 @@ Each text is reduced to seeds: of every window of word sequences, the one with t
 smallest hash. A seed that several documents hold ties each of them to the first, so
 a passage in a third of all documents gives one row a seed and document. The
 matches of two documents are chained in order, with gap costs, through a Fenwick tree,
-and each chain is aligned word by word to find the passage's ends and its similarity.
+and each chain is aligned word by word and cut where the texts are unlike, to find the
+passages' ends and their similarity.
 """
 
 from __future__ import annotations
@@ -96,13 +97,89 @@ def _extended(left: np.ndarray, right: np.ndarray) -> int:
     return int(value.argmax()) + 1 if value.max() > 0 else 0
 
 
-def aligned(a: np.ndarray, b: np.ndarray, start: tuple[int, int], stop: tuple[int, int]) -> tuple[int, int, int, int, float]:
-    """Ends of a passage in both texts and its similarity, from the first and last match of its chain."""
-    back = _extended(a[: start[0]][::-1], b[: start[1]][::-1])
-    on = _extended(a[stop[0] :], b[stop[1] :])
-    a_from, a_to, b_from, b_to = start[0] - back, stop[0] + on, start[1] - back, stop[1] + on
-    shingles = [set(zip(*(x[i:] for i in range(SHINGLE_WORDS)))) for x in (a[a_from:a_to].tolist(), b[b_from:b_to].tolist())]
-    return a_from, a_to, b_from, b_to, len(shingles[0] & shingles[1]) / max(1, len(shingles[0] | shingles[1]))
+def straight(chain: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Stretches ``(at, other_at, words)`` of a chain on which both texts advance alike."""
+    out = []
+    for a, b in chain:
+        if out and a - out[-1][0] == b - out[-1][1]:
+            out[-1] = (*out[-1][:2], a - out[-1][0] + SEED_WORDS)
+        else:
+            out.append((a, b, SEED_WORDS))
+    return out
+
+
+def equal_runs(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]]) -> np.ndarray:
+    """Runs ``at, other_at, words`` of equal words on and around a chain's stretches, in order and apart."""
+    runs, p, q = [], 0, 0
+    for i, (x, y, n) in enumerate(stretches):
+        late = max(0, p - x, q - y)
+        x, y, n = x + late, y + late, n - late
+        if n <= 0:
+            continue
+        next_x, next_y = stretches[i + 1][:2] if i + 1 < len(stretches) else (len(a), len(b))
+        back = _extended(a[p:x][::-1], b[q:y][::-1])
+        n += _extended(a[x + n : next_x], b[y + n : next_y]) + back
+        x, y = x - back, y - back
+        same = np.concatenate([[0], a[x : x + n] == b[y : y + n], [0]]).astype(np.int8)
+        for start, stop in np.flatnonzero(np.diff(same)).reshape(-1, 2).tolist():
+            if stop - start >= SHINGLE_WORDS:
+                runs.append((x + start, y + start, stop - start))
+                p, q = x + stop, y + stop
+    return np.array(runs, np.int64).reshape(-1, 3)
+
+
+def _shingles(words: np.ndarray) -> set[tuple[int, ...]]:
+    values = words.tolist()
+    return set(zip(*(values[i:] for i in range(SHINGLE_WORDS))))
+
+
+def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]], words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages on a chain: their ends in both texts and their similarity.
+
+    The chain is cut where ``words`` words and more are unlike. Of each piece, the
+    longest part that is similar enough is a passage, and so on with what is left on
+    either side, so a run of ``words`` equal words is always part of a passage.
+    """
+    runs = equal_runs(a, b, stretches)
+    if not len(runs):
+        return []
+    x, y, n = runs.T
+    # A shared shingle adds to the score what keeps a sum of zero at the wanted similarity.
+    gaps, cuts = np.zeros(len(runs)), [0]
+    for i in range(1, len(runs)):
+        own = _shingles(a[x[i - 1] + n[i - 1] - SHINGLE_WORDS + 1 : x[i] + SHINGLE_WORDS - 1])
+        other = _shingles(b[y[i - 1] + n[i - 1] - SHINGLE_WORDS + 1 : y[i] + SHINGLE_WORDS - 1])
+        both = len(own & other)
+        gaps[i] = (1 + similarity) * both - similarity * (len(own) + len(other))
+        apart = max(x[i] - x[i - 1] - n[i - 1], y[i] - y[i - 1] - n[i - 1])
+        if apart >= words and 2 * both < max(len(own), len(other)):
+            cuts.append(i)
+    gains = (1 - similarity) * (n - SHINGLE_WORDS + 1)
+    after = np.cumsum(gains + gaps)
+    before = after - gains
+
+    found, parts = [], list(zip(cuts, [*cuts[1:], len(runs)]))
+    while parts:
+        low, high = parts.pop()
+        if low >= high:
+            continue
+        # For each last run, the earliest first run from which the score is not below zero.
+        first = low + np.searchsorted(-np.minimum.accumulate(before[low:high]), -after[low:high] - 1e-9)
+        lengths = x[low:high] + n[low:high] - x[first]
+        last = int(lengths.argmax())
+        if lengths[last] < words:
+            continue
+        first, last = int(first[last]), low + last
+        a_from, a_to, b_from, b_to = (int(v) for v in (x[first], x[last] + n[last], y[first], y[last] + n[last]))
+        own, other = _shingles(a[a_from:a_to]), _shingles(b[b_from:b_to])
+        alike = len(own & other) / max(1, len(own | other))
+        if alike >= similarity:
+            found.append((a_from, a_to, b_from, b_to, alike))
+            parts += [(low, first), (last + 1, high)]
+        else:  # shingles that repeat count once, so the score can be too high
+            middle = first + 1 + int(gaps[first + 1 : last + 1].argmin())
+            parts += [(low, middle), (middle, high)]
+    return found
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -155,12 +232,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 ats = zip(*(pairs.values.field(k).to_pylist() for k in (0, 1)))
                 for found in chains(list(ats)):
                     rows.append(i)
-                    ends.append((*found[0], *(x + SEED_WORDS for x in found[-1])))
+                    ends.append((*found[0], *(x + SEED_WORDS for x in found[-1]), *zip(*straight(found))))
             ids = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*ids, *(pa.array([e[k] for e in ends], pa.int32()) for k in range(4))], ["id", "source_id", "a", "b", "c", "d"])
+            kinds = [pa.int32()] * 4 + [pa.list_(pa.int32())] * 3
+            yield pa.RecordBatch.from_arrays([*ids, *(pa.array([e[k] for e in ends], t) for k, t in enumerate(kinds))], ["id", "source_id", *"abcdxyn"])
 
     # A list holds the matches of one document with one other.
-    chained = matched.where(F.size("matches") > 1).mapInArrow(chain, f"id {kind}, source_id {kind}, a int, b int, c int, d int")
+    chained = matched.where(F.size("matches") > 1).mapInArrow(chain, f"id {kind}, source_id {kind}, a int, b int, c int, d int, x array<int>, y array<int>, n array<int>")
     chained = work.store("chains", chained.withColumn("number", F.monotonically_increasing_id()))
 
     # Only the words around a chain go on; a word takes two bytes, and passages may reach beyond their seeds.
@@ -175,18 +253,16 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row stands for rows that repeat an id.
     cut = asked.join(texts.select("id", "codes"), "id").select("number", "own", "begin", F.substring("codes", 2 * F.col("begin") + 1, 2 * F.col("length")).alias("piece"))
     of = lambda own: F.max(F.when(F.col("own") == own, F.struct("piece", "begin")))
-    both = cut.groupBy("number").agg(of(True).alias("x"), of(False).alias("y"))
-    pieces = chained.join(both, "number").select("*", F.col("x.piece").alias("own"), F.col("y.piece").alias("other"), F.col("x.begin").alias("own_from"), F.col("y.begin").alias("other_from"))
+    both = cut.groupBy("number").agg(of(True).alias("left"), of(False).alias("right"))
+    pieces = chained.join(both, "number")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for i, (own, other, own_from, other_from, a, b, c, d) in enumerate(zip(*(batch.column(k) for k in range(2, 10)))):
-                x, y = (np.frombuffer(v.as_buffer(), "<u2") for v in (own, other))
-                p, q = own_from.as_py(), other_from.as_py()
-                start, stop = (a.as_py() - p, b.as_py() - q), (c.as_py() - p, d.as_py() - q)
-                a_from, a_to, b_from, b_to, alike = aligned(x, y, start, stop)
-                if a_to - a_from >= words and alike >= similarity:
+            columns = [batch.column(k).to_pylist() for k in range(4, 9)]
+            for i, (own, other, p, q, *chain) in enumerate(zip(batch.column(2), batch.column(3), *columns)):
+                left, right = (np.frombuffer(v.as_buffer(), "<u2") for v in (own, other))
+                for a_from, a_to, b_from, b_to, alike in aligned(left, right, [(x - p, y - q, n) for x, y, n in zip(*chain)], words, similarity):
                     rows.append(i)
                     found.append((a_from + p, a_to + p, b_from + q, b_to + q, alike))
             ids = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
@@ -194,7 +270,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays([ids[0], *ends[:2], ids[1], *ends[2:], pa.array([f[4] for f in found], pa.float64())], names)
 
     names = ["id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"]
-    passages = pieces.select("id", "source_id", "own", "other", "own_from", "other_from", "a", "b", "c", "d").mapInArrow(
+    passages = pieces.select("id", "source_id", *(F.col(c).alias(c.replace(".", "_")) for c in ("left.piece", "right.piece", "left.begin", "right.begin")), "x", "y", "n").mapInArrow(
         align, f"id {kind}, start_word long, end_word long, source_id {kind}, source_start long, source_end long, similarity double"
     )
     return passages.distinct().withColumnRenamed("id", id_col)

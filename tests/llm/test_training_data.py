@@ -131,6 +131,17 @@ def test_passages_with_an_edit_are_found(spark):
     assert chains([(0, 9), (5, 14), (10, 2), (11, 19)])[0] == [(0, 9), (5, 14), (11, 19)]
 
 
+def test_passages_of_one_pair_are_told_apart(spark):
+    rng = random.Random(8)
+    unlike = lambda n: [f"{w}{rng.randrange(10**6)}" for w in prose(rng, n)]
+    first, second, third = unlike(99), unlike(75), unlike(52)
+    rows = [(i, " ".join(unlike(30) + first + unlike(200) + second + unlike(20) + third + unlike(9))) for i in range(2)]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start_word, r.end_word, r.source_start, r.source_end, r.similarity) for r in found) == [
+        (30, 129, 30, 129, 1.0), (329, 404, 329, 404, 1.0), (424, 476, 424, 476, 1.0)
+    ]
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-9, 9, (300, 8))
