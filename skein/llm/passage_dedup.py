@@ -2,7 +2,9 @@
 
 Each text is reduced to seeds: of every window of word sequences, the one with the
 smallest hash. A seed that several documents hold ties each of them to the first, so
-a passage in a third of all documents gives one row a seed and document. The
+a passage in a third of all documents gives one row a seed and document. Where
+neighbouring seeds lead to different places, no earlier text need hold the whole
+passage; there, documents are also tied to the first that holds the same neighbours. The
 matches of two documents are chained in order, with gap costs, through a Fenwick tree,
 and each chain is aligned word by word and cut where the texts are unlike, to find the
 passages' ends and their similarity.
@@ -26,6 +28,8 @@ SEED_WORDS, WINDOW = 5, 16
 SHINGLE_WORDS, SIMILARITY, PASSAGE_WORDS = 5, 0.8, 50
 # Cost of a word between two matches, on either side; a match is worth its words.
 GAP_COST = 0.05
+# Seeds taken on either side of a seam, a place where a text's first holder changes.
+REACH = (1, 2, 3)
 # Word hashes a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -88,6 +92,23 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
+def seams(at: np.ndarray, hashes: np.ndarray, sources: list, source_at: np.ndarray) -> list[tuple[int, int, int]]:
+    """Keys ``key, at, last_at`` for the runs of seeds across each place where a text leaves its source.
+
+    The seeds are in text order. Texts that share the words around a seam have equal
+    keys, whichever earlier texts hold the parts.
+    """
+    out, steps, source_steps = [], np.diff(at), np.diff(source_at)
+    for i in range(len(at) - 1):
+        if steps[i] > WINDOW or steps[i] == source_steps[i] and sources[i] == sources[i + 1]:
+            continue
+        for reach in REACH:
+            low, high = i + 1 - reach, i + 1 + reach
+            if low >= 0 and high <= len(at) and steps[low : high - 1].max() <= WINDOW:
+                out.append((xxhash.xxh64_intdigest(hashes[low:high].tobytes()) - 2**63, int(at[low]), int(at[high - 1])))
+    return out
+
+
 def _extended(left: np.ndarray, right: np.ndarray) -> int:
     """Words by which two sequences stay alike, a differing word costing as much as four equal ones."""
     n = min(len(left), len(right))
@@ -141,7 +162,7 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
     either side, so a run of ``words`` equal words is always part of a passage.
     """
     runs = equal_runs(a, b, stretches)
-    if not len(runs):
+    if not len(runs) or runs[-1, 0] + runs[-1, 2] - runs[0, 0] < words:
         return []
     x, y, n = runs.T
     # A shared shingle adds to the score what keeps a sum of zero at the wanted similarity.
@@ -187,7 +208,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     One row per passage: ``id_col, start_word, end_word, source_id, source_start,
     source_end, similarity``. The source is the document with the smallest id that
-    holds the passage's seeds; it has no row of its own for it. Positions count words,
+    holds the passage or, where only parts of it are in earlier documents, the first
+    with the same words across them; it has no row of its own for it. Positions count words,
     A-Z lower-cased, ends exclusive; similarity is the Jaccard index of five-word
     shingles. Null and short texts share nothing, rows with a null id take no part, and
     rows that repeat an id don't match each other. An empty table gives an empty
@@ -223,26 +245,57 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     seeded = texts.select("id", F.explode(F.arrays_zip("hashes", "places")).alias("seed")).select("id", F.col("seed.hashes").alias("hash"), F.col("seed.places").alias("at"))
     first = seeded.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
     shared = work.store("shared", first.where("first.id < last").select("hash", F.col("first.id").alias("source_id"), F.col("first.at").alias("source_at")))
-    matched = seeded.join(shared, "hash").where("id != source_id").groupBy("id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches"))
+    # A list holds the shared seeds of one document; a first holder keeps its own for the seams.
+    held = seeded.join(shared, "hash").groupBy("id").agg(F.collect_list(F.struct("at", "hash", "source_id", "source_at")).alias("seeds"))
+    columns = ["id", "source_id", *"abcdxyn", "keys"]
+    schema = f"id {kind}, source_id {kind}, a int, b int, c int, d int, x array<int>, y array<int>, n array<int>, keys array<long>"
+    kinds = [pa.int32()] * 4 + [pa.list_(pa.int32())] * 3 + [pa.list_(pa.int64())]
+
+    def ends(matches: list[tuple[int, int]]) -> list[tuple]:
+        return [(*found[0], *(x + SEED_WORDS for x in found[-1]), *zip(*straight(found)), None) for found in chains(matches)]
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ends = [], []
-            for i, pairs in enumerate(batch.column(2)):
-                ats = zip(*(pairs.values.field(k).to_pylist() for k in (0, 1)))
-                for found in chains(list(ats)):
-                    rows.append(i)
-                    ends.append((*found[0], *(x + SEED_WORDS for x in found[-1]), *zip(*straight(found))))
-            ids = [batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 1)]
-            kinds = [pa.int32()] * 4 + [pa.list_(pa.int32())] * 3
-            yield pa.RecordBatch.from_arrays([*ids, *(pa.array([e[k] for e in ends], t) for k, t in enumerate(kinds))], ["id", "source_id", *"abcdxyn"])
-
-    # A list holds the matches of one document with one other.
-    chained = matched.where(F.size("matches") > 1).mapInArrow(chain, f"id {kind}, source_id {kind}, a int, b int, c int, d int, x array<int>, y array<int>, n array<int>")
+            rows = []
+            for key, found in zip(batch.column(0), batch.column(1)):
+                at, hashes, sources, source_at = (found.values.field(k) for k in range(4))
+                order = np.argsort(at.to_numpy(), kind="stable")
+                at, hashes, source_at = (v.to_numpy()[order] for v in (at, hashes, source_at))
+                sources, key = sources.take(pa.array(order)).to_pylist(), key.as_py()
+                matches: dict = {}
+                for source, *match in zip(sources, at.tolist(), source_at.tolist()):
+                    if source != key:
+                        matches.setdefault(source, []).append(tuple(match))
+                rows += [(key, source, *e) for source, pairs in matches.items() if len(pairs) > 1 for e in ends(pairs)]
+                if across := seams(at, hashes, sources, source_at):
+                    keys, x, y = zip(*across)
+                    rows.append((key, None, *[None] * 4, x, y, None, keys))
+            types = [batch.column(0).type] * 2 + kinds
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], columns)
+
+    direct = work.store("direct", held.where(F.size("seeds") > 1).mapInArrow(chain, schema))
+    across = direct.where("source_id is null").select("id", F.explode(F.arrays_zip("keys", "x", "y")).alias("seam"))
+    across = across.select("id", F.col("seam.keys").alias("key"), F.col("seam.x").alias("at"), F.col("seam.y").alias("last_at"))
+    first = across.groupBy("key").agg(F.min(F.struct("id", "at", "last_at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    tied = across.join(first.select("key", "first"), "key").where("id != first.id")
+    both_ends = F.explode(F.array(F.struct("at", F.col("first.at").alias("source_at")), F.struct(F.col("last_at").alias("at"), F.col("first.last_at").alias("source_at"))))
+    tied = tied.select("id", F.col("first.id").alias("source_id"), both_ends.alias("match")).groupBy("id", "source_id").agg(F.collect_set("match").alias("matches"))
+
+    def chain_tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, source, pairs in zip(*batch.columns):
+                matches = list(zip(*(pairs.values.field(k).to_pylist() for k in (0, 1))))
+                rows += [(key.as_py(), source.as_py(), *e) for e in ends(matches)]
+            types = [batch.column(0).type] * 2 + kinds
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], columns)
+
+    chained = direct.where("source_id is not null").unionByName(tied.mapInArrow(chain_tied, schema)).drop("keys")
     chained = work.store("chains", chained.withColumn("number", F.monotonically_increasing_id()))
 
     # Only the words around a chain go on; a word takes two bytes, and passages may reach beyond their seeds.
-    margin = 2 * (SEED_WORDS + WINDOW)
+    # Where one goes on for longer, the seeds there lead to an earlier text that shares at least ``words`` of it.
+    margin = words + 2 * (SEED_WORDS + WINDOW)
 
     def side(key: str, start: str, stop: str, own: bool) -> Column:
         begin = F.greatest(F.lit(0), F.col(start) - margin)
@@ -273,7 +326,12 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     passages = pieces.select("id", "source_id", *(F.col(c).alias(c.replace(".", "_")) for c in ("left.piece", "right.piece", "left.begin", "right.begin")), "x", "y", "n").mapInArrow(
         align, f"id {kind}, start_word long, end_word long, source_id {kind}, source_start long, source_end long, similarity double"
     )
-    return passages.distinct().withColumnRenamed("id", id_col)
+    # Two chains can lead to one passage, or to a part of it.
+    wider = lambda p, q: (q["start_word"] <= p["start_word"]) & (q["end_word"] >= p["end_word"]) & (q["source_start"] <= p["source_start"]) & (q["source_end"] >= p["source_end"])
+    passages = passages.groupBy("id", "source_id").agg(F.collect_set(F.struct(*names[1:3], *names[4:])).alias("all"))
+    whole = F.filter("all", lambda p: ~F.exists("all", lambda q: (p != q) & wider(p, q)))
+    passages = passages.select("id", "source_id", F.explode(whole).alias("one")).select("id", *(c if c == "source_id" else f"one.{c}" for c in names[1:]))
+    return passages.withColumnRenamed("id", id_col)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

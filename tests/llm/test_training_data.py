@@ -142,6 +142,18 @@ def test_passages_of_one_pair_are_told_apart(spark):
     ]
 
 
+def test_passages_whose_parts_stand_in_earlier_texts_are_found(spark):
+    rng = random.Random(9)
+    unlike = lambda n: [f"{w}{rng.randrange(10**6)}" for w in prose(rng, n)]
+    rows, want = [], []
+    for i in range(0, 80, 4):
+        passage = unlike(60)
+        parts = [passage[:30], passage[30:], passage, passage]
+        rows += [(i + k, " ".join(unlike(40) + part + unlike(40))) for k, part in enumerate(parts)]
+        want.append((i + 3, 40, 100, i + 2, 40, 100, 1.0))
+    assert sorted(map(tuple, shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == want
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-9, 9, (300, 8))
