@@ -24,11 +24,14 @@ KNOWN_SHAPES = (
     ("access", r"AKIA[A-Z0-9]+", 18, 0),
     ("hex", r"[0-9a-f]+", 16, 0),
 )
-LONG_TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+# An equals sign belongs to a token as padding at its end only; elsewhere it parts a name from a value.
+LONG_TOKEN = r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 # Encodings and their alphabets, in the order in which they are inferred.
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "lower": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 FALSE_DISCOVERY_RATE = 0.01
@@ -131,11 +134,14 @@ def _battery(v: Column) -> Column:
 
 def _encoding(token: Column) -> Column:
     """The inferred encoding, ``word`` for letters in ordinary case, or null for anything else."""
+    token = F.rtrim(token, F.lit("="))
     digit, lower, upper = (token.rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]"))
     return (
         F.when(token.rlike("^[A-Za-z]?[a-z]+$"), "word")
-        .when(digit & (lower | upper) & token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "hex")
+        .when(digit & (lower | upper) & token.rlike("^([0-9a-f]+(-[0-9a-f]+)*|[0-9A-F]+(-[0-9A-F]+)*)$"), "hex")
         .when(digit & upper & token.rlike("^[A-Z0-9]+$"), "upper")
+        .when(digit & lower & token.rlike("^[a-z0-9]+$"), "lower")
+        .when(upper & lower & token.rlike("^[A-Za-z]+$"), "letters")
         .when(digit & upper & lower, "base64")
     )
 
@@ -143,7 +149,7 @@ def _encoding(token: Column) -> Column:
 def _tested(token: Column, encoding: Column) -> Column:
     """Step of randomness under ``encoding``: 0 for perfectly random, larger for less random."""
     plain = F.rtrim(F.translate(token, "-_", "+/"), F.lit("="))
-    plain = F.when(encoding == "hex", F.lower(plain)).when(encoding == "upper", F.upper(plain)).otherwise(plain)
+    plain = F.when(encoding == "hex", F.lower(F.replace(plain, F.lit("+"), F.lit("")))).when(encoding == "upper", F.upper(plain)).otherwise(plain)
     alphabet = F.coalesce(*(F.when(encoding == e, F.lit(a)) for e, a in ALPHABETS.items()))
     step = F.floor(-F.log10(F.greatest(F.lit(1e-300), randomness(plain, alphabet))) * STEPS_PER_POWER)
     return F.greatest(F.lit(0), F.least(F.lit(LAST_STEP), step)).cast("int")
@@ -157,7 +163,7 @@ def discovery_limits(texts: DataFrame, text_col: str = "text") -> dict[tuple[str
     """The largest step of randomness that counts as a discovery, by encoding and length band.
 
     A first pass over the texts counts candidates and ordinary words by encoding,
-    band and step. That table has at most ``3 * 17 * 201`` rows for any corpus. Words
+    band and step. That table has at most ``5 * 17 * 201`` rows for any corpus. Words
     of a band are compared with candidates of the same and longer bands, since longer
     plain text only looks less random. Bands without a limit have no discoveries.
     """

@@ -192,6 +192,21 @@ def test_known_secrets_match_patterns_and_random_ones_are_added(spark):
     assert (masked.text, masked.n_chars) == ("é a [SECRET] b", 14)
 
 
+def test_random_values_of_any_alphabet_are_found(spark):
+    """Made-up keys: after a name and an equals sign, lower-case with digits, letters only, and hex in groups."""
+    rng = random.Random(11)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    draw = lambda letters, n: "".join(rng.choices(letters, k=n))
+    makers = [
+        lambda: "AWS_SECRET_ACCESS_KEY=" + draw(lower + upper + digits, 40), lambda: draw(lower + digits, 40),
+        lambda: draw(lower + upper, 40), lambda: "-".join(draw("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
+    ]
+    rows = [(i, " ".join("".join(prose(rng, 5)) for _ in range(4)) + f" {makers[i % 4]()} end") for i in range(800)]
+    found = secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", spelled("secret_spans").alias("every")).collect()
+    counts = [sum("random" in r.every for r in found if r.doc_id % 4 == k) for k in range(4)]
+    assert min(counts) > 150, counts
+
+
 def test_tokens_match_tiktoken_and_decode_to_the_text(docs, texts):
     import base64
 
