@@ -1,7 +1,7 @@
 """Main text of web pages by container paths on which a host's pages agree.
 
-Every page scores its containers by the text they hold, less menus, links and other
-side matter. Paths of tags and classes, with numbers generalised, collect the scores
+Every page scores its containers by the text they hold, less links; menus and other
+side matter don't count, since they are left out of the text wherever they stand. Paths of tags and classes, with numbers generalised, collect the scores
 of a host's pages, and the best path of each host then picks the text of all its pages.
 One odd page is thus read like its siblings.
 """
@@ -118,11 +118,11 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
 
 
 def container_scores(blocks: list[tuple]) -> Counter:
-    """Thousandths of the page's main text in each container, less its links and side matter."""
+    """Thousandths of the page's main text in each container, less its links."""
     scores, total = Counter(), sum(len(text) - linked for _, side, linked, text in blocks if not side) or 1
     for paths, side, linked, text in blocks:
         for path in set(paths):
-            scores[path] += -len(text) if side else len(text) - 2 * linked
+            scores[path] += 0 if side else len(text) - 2 * linked
     return Counter({path: round(1000 * max(-total, score) / total) for path, score in scores.items()})
 
 

@@ -251,6 +251,12 @@ def test_pages_follow_their_host(spark):
     assert found == {i: f"Title {i} & more\nFirst words here.\nSecond." for i in range(5)} | {8: "", 9: ""}
 
 
+def test_comments_inside_an_article_do_not_cost_its_heading(spark):
+    page = "<article><h1>Title {0}</h1><div class=body><p>Some text of page {0}.</p></div><div class=comments><p>A comment longer than the title.</p></div></article>"
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", page.format(i)) for i in range(3)], "page_id long, url string, html string")
+    assert sorted(r.text for r in extract_pages(pages).collect()) == [f"Title {i}\nSome text of page {i}." for i in range(3)]
+
+
 def test_packing_places_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
