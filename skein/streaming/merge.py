@@ -1,11 +1,4 @@
-"""Keyed tables kept current by merging batches into them.
-
-A merge reduces the union of the stored table and the new batch with an
-aggregate that is commutative, associative and idempotent (a ``max`` over a
-struct, or a union of distinct rows). Applying batches in any order, or one
-batch twice, therefore leaves the same table. Each merge writes a new version
-folder; the current table is the newest complete version.
-"""
+"""Results of streams that are stored whole, and the job history that replies are merged into."""
 
 from __future__ import annotations
 
@@ -15,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load, run_dir
-from skein.records import FINAL_STATUSES, distinct_rows, status
+from skein.records import FINAL_STATUSES, status
+from skein.sources.keyed_table import KeyedTable
 
 
 class VersionedTable:
@@ -70,34 +64,11 @@ class VersionedTable:
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={version}/_COMMITTED_{attempt}"), False).close()
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """One row per key: the greatest by ``order`` (then by the other columns) over table and batch."""
-    rows = batch if current is None else current.unionByName(batch)
-    rest = [c for c in rows.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("best")
-    merged = rows.groupBy(*keys).agg(best)
-    return merged.select(*keys, *[F.col(f"best.{c}").alias(c) for c in order + rest])
-
-
-def upsert_batch(table: VersionedTable, batch: DataFrame, batch_id: int, keys: list[str], order: list[str]) -> None:
-    """Merge one batch into ``table`` as version ``batch_id``.
-
-    A replayed batch id is merged into the version before it again, which gives
-    the same rows; a batch id already committed is skipped.
-    """
-    done = table.versions()
-    if batch_id in done:
-        return
-    earlier = [v for v in done if v < batch_id]
-    base = table.read(earlier[-1]) if earlier else None
-    table.write(merge_latest(base, batch, keys, order), batch_id)
-
-
 def add_batch(table: VersionedTable, deltas: DataFrame, batch_id: int, keys: list[str], value: str) -> None:
     """Add one batch of ``value`` deltas per key into ``table`` as version ``batch_id``.
 
-    Like :func:`upsert_batch`, a replayed batch id is added to the version before
-    it again, and a committed batch id is skipped, so no delta counts twice.
+    A replayed batch id is added to the version before it again, and a committed
+    batch id is skipped, so no delta counts twice.
     """
     done = table.versions()
     if batch_id in done:
@@ -114,41 +85,57 @@ def add_batch(table: VersionedTable, deltas: DataFrame, batch_id: int, keys: lis
 # ---------------------------------------------------------------------------
 
 JOB_COLUMNS = ["job_id", "status", "start_time", "take_time", "user_name", "success", "data_type", "event_time"]
+# A final record beats RUNNING; among records of one rank the latest wins.
+RECORD_ORDER = ["rank", "event_time", "status", "start_time", "take_time", "user_name", "success", "data_type"]
+
 
+def record_prints(replies: DataFrame) -> DataFrame:
+    """``job_id`` and a 128-bit print of each reply, equal for exact repeats only."""
+    # Hashes skip nulls, so where they stand is hashed too.
+    nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in replies.columns))
+    halves = (F.xxhash64(F.lit(seed), nulls, *replies.columns).alias(f"print_{seed}") for seed in (0, 1))
+    return replies.select("job_id", *halves)
 
-def job_history(records: DataFrame) -> DataFrame:
-    """The current state of each job from its distinct reply records.
 
-    A final record (FINISH or ERROR) beats RUNNING; among records of the same
-    rank the latest event time wins. ``n_records`` counts the distinct records.
+def _current_records(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("job_id").agg(F.max(F.struct(*RECORD_ORDER)).alias("best"), F.max("n_records").alias("n_records"))
+    return best.select("job_id", "best.*", "n_records")
+
+
+class JobHistory:
+    """The current state of every job, stored under ``root`` and kept by merging job replies.
+
+    Two keyed tables are split alike by ``job_id``: ``prints`` knows the distinct replies
+    of each job, so that repeats count once, and ``jobs`` holds one row per job.
     """
-    ranked = records.select(
-        "job_id",
-        F.when(status().isin(*FINAL_STATUSES), 1).otherwise(0).alias("rank"),
-        status().alias("status"),
-        "event_time", "start_time", "take_time", "user_name", "success", "data_type",
-    )
-    best = F.max(F.struct("rank", "event_time", "status", "start_time", "take_time", "user_name", "success", "data_type"))
-    per_job = ranked.groupBy("job_id").agg(best.alias("b"), F.count(F.lit(1)).alias("n_records"))
-    return per_job.select("job_id", *[F.col(f"b.{c}").alias(c) for c in JOB_COLUMNS[1:]], "n_records")
 
+    def __init__(self, spark: SparkSession, root: str, parts: int = 8):
+        self.jobs = KeyedTable(spark, f"{root}/jobs", ["job_id"], parts)
+        self.prints = KeyedTable(spark, f"{root}/prints", ["job_id"], parts)
+
+    def merge(self, replies: DataFrame, batch_id: int | None = None) -> None:
+        """Merge a batch of replies; order, repeats and batches handed over again don't matter."""
+        touched = self.prints.merge(record_prints(replies), lambda rows: rows.distinct())
+        counted = self.prints.read(touched).groupBy("job_id").agg(F.count("*").alias("n_records"))
+        final = F.when(status().isin(*FINAL_STATUSES), 1).otherwise(0)
+        records = replies.select("job_id", final.alias("rank"), status().alias("status"), *(c for c in RECORD_ORDER if c not in ("rank", "status")))
+        # Counts come as records that lose against any other.
+        rows = records.unionByName(counted.withColumn("rank", F.lit(-1)), allowMissingColumns=True)
+        self.jobs.merge(rows.fillna({"n_records": 0}), _current_records, batch_id)
 
-def merge_job_batch(records: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The distinct reply records after adding ``batch``; the job history is derived from them."""
-    rows = batch if records is None else records.unionByName(batch)
-    return distinct_rows(rows, ["job_id"])
+    def current(self) -> DataFrame:
+        """One row per job: the values of its current record, and how many distinct replies it had."""
+        return self.jobs.current().select(*JOB_COLUMNS, "n_records")
 
 
-def job_status_merge(spark: SparkSession, folder: str, batches: int = 1) -> DataFrame:
+def job_status_merge(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
     """Job replies merged into a job history table holding each job's current state.
 
-    The replies are applied as ``batches`` slices by a hash of the row; the
-    table is the same for any number of slices and any order.
+    The replies come in ``batches`` slices by a hash of the row; the table is the same
+    for any number of slices and any order.
     """
     replies = load(spark, folder, "job_events")
-    table = VersionedTable(spark, run_dir(spark, "job-records"))
-    slice_of = F.pmod(F.xxhash64(*replies.columns), F.lit(batches))
-    pieces = [replies] if batches == 1 else [replies.where(slice_of == i) for i in range(batches)]
-    for i, piece in enumerate(pieces):
-        table.write(merge_job_batch(table.current(), piece), i)
-    return job_history(table.current())
+    history = JobHistory(spark, run_dir(spark, "job-history"))
+    for i in range(batches):
+        history.merge(replies.where(F.pmod(F.xxhash64(*replies.columns), F.lit(batches)) == i), i)
+    return history.current()

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from skein.sources.keyed_table import KeyedTable
 from skein.streaming import merge, streams
 
 
@@ -72,37 +73,23 @@ def test_word_count_stream_equals_batch_after_restart(spark, scratch_dir):
     assert got == want
 
 
-def test_versioned_upsert_is_idempotent_and_order_free(spark, scratch_dir):
-    rows = [("u1", utc(0, 1), 1, "view"), ("u1", utc(0, 5), 2, "click"), ("u2", utc(0, 3), 3, "view"), ("u2", utc(0, 3), 4, "buy")]
-    schema = "user_name string, event_time timestamp, event_id long, event_type string"
-    a = spark.createDataFrame(rows[:2], schema)
-    b = spark.createDataFrame(rows[2:], schema)
-    t1 = merge.VersionedTable(spark, os.path.join(scratch_dir, "t1"))
-    merge.upsert_batch(t1, a, 0, ["user_name"], ["event_time", "event_id"])
-    merge.upsert_batch(t1, b, 1, ["user_name"], ["event_time", "event_id"])
-    merge.upsert_batch(t1, b, 1, ["user_name"], ["event_time", "event_id"])
-    t2 = merge.VersionedTable(spark, os.path.join(scratch_dir, "t2"))
-    merge.upsert_batch(t2, b, 0, ["user_name"], ["event_time", "event_id"])
-    merge.upsert_batch(t2, a, 1, ["user_name"], ["event_time", "event_id"])
-    one = sorted(map(tuple, t1.current().select("user_name", "event_id").collect()))
-    assert one == sorted(map(tuple, t2.current().select("user_name", "event_id").collect()))
-    assert one == [("u1", 2), ("u2", 4)]
-
-
 def test_job_history_is_the_same_for_any_batching(spark, sf001):
     one = sorted(map(tuple, merge.job_status_merge(spark, sf001, batches=1).select("job_id", "status", "n_records").collect()))
     three = sorted(map(tuple, merge.job_status_merge(spark, sf001, batches=3).select("job_id", "status", "n_records").collect()))
     assert one == three
 
 
-def test_job_history_rules(spark):
+def test_job_history_rules(spark, scratch_dir):
     t = utc(0, 0)
     rows = [("j", "RUNNING", utc(0, 9)), ("j", "finish ", utc(0, 5)), ("j", "finish ", utc(0, 5)), ("k", "RUNNING", t)]
     df = spark.createDataFrame(
         [(j, s, e, t, 1, "u", True, "pre") for j, s, e in rows],
         "job_id string, job_status string, event_time timestamp, start_time timestamp, take_time long, user_name string, success boolean, data_type string",
     )
-    got = {r.job_id: (r.status, r.n_records) for r in merge.job_history(merge.merge_job_batch(None, df)).collect()}
+    history = merge.JobHistory(spark, os.path.join(scratch_dir, "history"), parts=2)
+    for batch in (df.where("job_status = 'RUNNING'"), df, df):
+        history.merge(batch)
+    got = {r.job_id: (r.status, r.n_records) for r in history.current().collect()}
     assert got == {"j": ("FINISH", 2), "k": ("RUNNING", 1)}
 
 
@@ -190,8 +177,8 @@ def test_topic_streams_restart_without_loss_or_repeats(spark, sf001, scratch_dir
     def rounded(df):
         return sorted(((r.user_name, r.events, r.purchases, round(r.amount_sum, 6), r.last_event_time) for r in df.collect()), key=str)
 
-    assert rounded(merge.VersionedTable(spark, out["totals"]).current()) == rounded(streams.user_running_totals(spark, sf001))
-    upserted = merge.VersionedTable(spark, out["upsert"]).current().select("user_name", "event_id", "event_type", "event_time")
+    assert rounded(KeyedTable(spark, out["totals"], ["user_name"]).current()) == rounded(streams.user_running_totals(spark, sf001))
+    upserted = KeyedTable(spark, out["upsert"], ["user_name"]).current().select("user_name", "event_id", "event_type", "event_time")
     assert sorted(map(tuple, upserted.collect()), key=str) == sorted(map(tuple, streams.event_batch_upsert(spark, sf001).collect()), key=str)
     assert engines.count() > 0
 
@@ -211,5 +198,5 @@ def test_running_totals_keep_events_whose_time_is_late(spark, scratch_dir):
     streams.run_available(streams.user_running_totals_from(streams.folder_stream(spark, src, schema), out, ckpt))
     add_file(spark, src, [record(3, 3, "2024-01-01T00:30:00Z", utc(5, 1)), record(4, 2, "2024-01-01T05:00:00Z", utc(5, 2))], schema)
     streams.run_available(streams.user_running_totals_from(streams.folder_stream(spark, src, schema), out, ckpt))
-    row = merge.VersionedTable(spark, out).current().first()
+    row = KeyedTable(spark, out, ["user_name"]).current().first()
     assert (row.events, row.purchases, row.amount_sum) == (3, 3, 3.0)
