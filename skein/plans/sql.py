@@ -8,12 +8,15 @@ so a DataFrame built here keeps reading the tables it was built on.
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from datetime import datetime, timezone
+from graphlib import TopologicalSorter
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.config import load, unique_table_name
+from skein.config import load, run_dir, unique_table_name
 
 # UTC calendar date of an instant column, as SQL; independent of the session zone.
 UTC_DAY = "date_from_unix_date(CAST(floor(unix_micros({c}) / 86400000000) AS INT))"
@@ -49,24 +52,42 @@ class StepFailed(RuntimeError):
     """A step of a SQL chain failed; the message names the step."""
 
 
-def sql_pipeline(spark: SparkSession, steps: list[tuple[str, str]], cache: tuple[str, ...] = ()) -> DataFrame:
-    """Run named SQL steps in order; each step is a view that later steps can read.
+def step_order(steps: list[tuple[str, str]]) -> dict[str, list[str]]:
+    """The steps in an order in which each follows those it reads, with the names of those.
 
-    A step read by a later step, or named in ``cache``, is persisted so that
-    later steps read it instead of recomputing it. A failing step stops the
-    chain with an error that names it. Returns the last step.
+    A step reads another if it has the other's name as a word.
     """
-    result = None
-    for i, (name, text) in enumerate(steps):
-        later = " ".join(t for _, t in steps[i + 1 :]).lower()
+    words = {name: set(re.findall(r"\w+", text.lower())) for name, text in steps}
+    reads = {name: [other for other in words if other != name and other.lower() in found] for name, found in words.items()}
+    return {name: reads[name] for name in TopologicalSorter(reads).static_order()}
+
+
+def sql_pipeline(spark: SparkSession, steps: list[tuple[str, str]], root: str | None = None) -> DataFrame:
+    """Run named SQL steps, each a view that others can read; returns the step listed last.
+
+    Steps run after those they read, however they are listed. Each result is stored
+    under ``root`` (by default a new folder) and read from there by later steps. A step
+    that fails, in its text or while it runs, stops the chain with an error that names
+    it. The next run with the same ``root`` reads what is stored and resumes at the
+    first step that is missing, or whose text or inputs among the steps have changed.
+    Changed source tables go unnoticed, so new data need a new ``root``.
+    """
+    root = (root or run_dir(spark, "sql-steps")).rstrip("/")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts, prints = dict(steps), {}
+    for name, reads in step_order(steps).items():
+        prints[name] = hashlib.sha256("\n".join([texts[name], *(prints[r] for r in reads)]).encode()).hexdigest()[:16]
+        stored = f"{root}/{name}-{prints[name]}"
         try:
-            result = spark.sql(text)
+            if not fs.exists(hadoop.Path(stored)):
+                attempt = f"{root}/attempts/{uuid.uuid4().hex}"
+                spark.sql(texts[name]).write.parquet(attempt)
+                fs.rename(hadoop.Path(attempt), hadoop.Path(stored))
+            spark.read.parquet(stored).createOrReplaceTempView(name)
         except Exception as exc:
             raise StepFailed(f"step {name!r} failed: {exc}") from exc
-        if name in cache or name.lower() in later:
-            result = result.persist(StorageLevel.MEMORY_AND_DISK)
-        result.createOrReplaceTempView(name)
-    return result
+    return spark.table(steps[-1][0])
 
 
 # ---------------------------------------------------------------------------
