@@ -256,38 +256,6 @@ def engine_status_grid(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def overlapping_pairs(intervals: DataFrame, key: str, item: str, start: str, end: str, bucket_micros: int) -> DataFrame:
-    """Pairs of intervals ``[start, end)`` with the same ``key`` that overlap.
-
-    A range join on an equi key: each interval is copied into the time buckets
-    it covers and intervals meet only inside a shared bucket. A pair is emitted
-    in the one bucket that holds the later of its two starts, so no pair comes
-    out twice and no pair of disjoint buckets is ever formed. ``start`` and
-    ``end`` are epoch microseconds. Empty intervals overlap nothing.
-    """
-    b = F.lit(bucket_micros)
-    spread = intervals.where(F.col(end) > F.col(start)).withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col(start) / b), F.floor((F.col(end) - 1) / b)))
-    )
-    a = spread.select(*[F.col(c).alias(f"a_{c}") for c in (key, item, start, end, "bucket")])
-    z = spread.select(*[F.col(c).alias(f"b_{c}") for c in (key, item, start, end, "bucket")])
-    lo = F.greatest(F.col(f"a_{start}"), F.col(f"b_{start}"))
-    hi = F.least(F.col(f"a_{end}"), F.col(f"b_{end}"))
-    pairs = a.join(
-        z,
-        (F.col(f"a_{key}") == F.col(f"b_{key}"))
-        & (F.col("a_bucket") == F.col("b_bucket"))
-        & (F.col(f"a_{item}") < F.col(f"b_{item}")),
-    )
-    return pairs.where((lo < hi) & (F.floor(lo / b) == F.col("a_bucket"))).select(
-        F.col(f"a_{key}").alias(key),
-        F.col(f"a_{item}").alias(f"{item}_a"),
-        F.col(f"b_{item}").alias(f"{item}_b"),
-        lo.alias("overlap_start"),
-        hi.alias("overlap_end"),
-    )
-
-
 def job_intervals(job_events: DataFrame) -> DataFrame:
     """One run interval per job from its final records, in epoch microseconds.
 
@@ -303,17 +271,6 @@ def job_intervals(job_events: DataFrame) -> DataFrame:
     )
 
 
-def concurrent_job_pairs(spark: SparkSession, folder: str, bucket_seconds: int = 3_600) -> DataFrame:
-    """Pairs of jobs on the same engine whose run intervals overlap."""
-    intervals = job_intervals(load(spark, folder, "job_events"))
-    pairs = overlapping_pairs(intervals, "engine_info", "job_id", "s", "e", bucket_seconds * 1_000_000)
-    return pairs.select(
-        "engine_info",
-        F.col("job_id_a").alias("job_a"),
-        F.col("job_id_b").alias("job_b"),
-        ((F.col("overlap_end") - F.col("overlap_start")) / F.lit(1e6)).alias("overlap_seconds"),
-    )
-
 
 def users_in_both(spark: SparkSession, folder: str) -> DataFrame:
     """User names that appear on both requests and job replies (set intersection)."""
@@ -412,26 +369,6 @@ SELECT e.engine_id, e.engine_info, s.status,
 FROM engines e CROSS JOIN s
 """
 
-CONCURRENT_JOB_PAIRS_DUCKDB = """
-WITH f AS (
-  SELECT DISTINCT * FROM job_events
-  WHERE upper(trim(job_status)) IN ('FINISH', 'ERROR') AND take_time IS NOT NULL
-), one AS (
-  SELECT * FROM (
-    SELECT job_id, start_time, take_time,
-           row_number() OVER (PARTITION BY job_id ORDER BY event_time DESC, take_time DESC, start_time DESC) AS rn
-    FROM f) WHERE rn = 1
-), iv AS (
-  SELECT regexp_extract(job_id, '^(.*)_', 1) AS engine_info, job_id,
-         epoch_us(start_time) AS s, epoch_us(start_time) + take_time * 1000000 AS e
-  FROM one
-)
-SELECT a.engine_info, a.job_id AS job_a, b.job_id AS job_b,
-       (least(a.e, b.e) - greatest(a.s, b.s)) / 1e6 AS overlap_seconds
-FROM iv a JOIN iv b ON a.engine_info = b.engine_info AND a.job_id < b.job_id
- AND greatest(a.s, b.s) < least(a.e, b.e)
-"""
-
 USERS_IN_BOTH_DUCKDB = "SELECT user_name FROM instructions INTERSECT SELECT user_name FROM job_events"
 
 USERS_WITHOUT_JOBS_DUCKDB = "SELECT user_name FROM instructions EXCEPT SELECT user_name FROM job_events"

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from skein.operators import relational, windows
+from skein.operators import intervals, relational, windows
 
 LEFT = [(1, "a", 10), (2, "a", 10), (3, "b", None), (4, None, 5)]
 RIGHT = [(1, "a", 1), (2, None, 2), (3, "c", 3)]
@@ -71,7 +71,7 @@ def test_overlapping_pairs_match_brute_force(spark):
         length = rng.choice([0, 1, 5, 50, 400, 3_000])
         rows.append((rng.choice("xyz"), f"job{n:04d}", start, start + length))
     df = spark.createDataFrame(rows, "key string, item string, s long, e long")
-    got = {tuple(r) for r in relational.overlapping_pairs(df, "key", "item", "s", "e", 100).collect()}
+    got = {tuple(r) for r in intervals.overlapping_pairs(df, "key", "item", "s", "e").collect()}
     assert got == brute_pairs(rows)
 
 
