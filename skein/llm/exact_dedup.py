@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.config import load
-from skein.llm.workspace import Workspace, ascii_lower
+from skein.llm.workspace import Workspace, ascii_lower, free_name, one_row_each, row_identity
 
 
 def md5_key(text: Column) -> Column:
@@ -71,8 +71,11 @@ def document_exact_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest doc_id.
 
-    Columns and their order stay. See ``exact_groups`` for nulls and repeated ids.
+    Columns and their order stay. Rows that share a doc_id but not the text are decided
+    apart, and of repeats of one row one stays. See ``exact_groups`` for null and empty
+    texts; a null doc_id stays only if all of its group are null.
     """
-    dropped = exact_groups(docs, keep="largest").where(~F.col("kept")).select("doc_id")
-    stored = Workspace(docs.sparkSession, "exact-dedup").store("dropped", dropped)
-    return docs.join(stored, "doc_id", "left_anti").select(docs.columns)
+    name = free_name(docs, "identity")
+    rows = docs.withColumn(name, row_identity(docs, largest=True))
+    groups = exact_groups(rows, id_col=name, keep="largest")
+    return one_row_each(rows, name, groups.where(~F.col("kept")), Workspace(docs.sparkSession, "exact-dedup"))

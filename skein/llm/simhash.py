@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skein.config import load
 from skein.llm.components import connected_components
-from skein.llm.workspace import Workspace
+from skein.llm.workspace import Workspace, free_name, one_row_each, row_identity
 
 HASH_SEED = 42
 # Fingerprints compared at once; larger buckets are dealt out as pairs of such tiles.
@@ -165,8 +165,11 @@ def document_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
 
-    Columns and their order stay; rows without a doc_id stay. See ``simhash_groups``.
+    Columns and their order stay. Rows that share a doc_id but not the text are decided
+    apart, and of repeats of one row one stays. Null and empty texts have no words and
+    form one group; a null doc_id stays only if all of its group are null.
     """
-    dropped = simhash_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    stored = Workspace(docs.sparkSession, "simhash").store("dropped", dropped)
-    return docs.join(stored, "doc_id", "left_anti").select(docs.columns)
+    name = free_name(docs, "identity")
+    rows = docs.withColumn(name, row_identity(docs))
+    groups = simhash_groups(rows, id_col=name)
+    return one_row_each(rows, name, groups.where(F.col(name) != F.col("component_id")), Workspace(docs.sparkSession, "simhash"))

@@ -43,3 +43,32 @@ def ascii_lower(text: str | Column) -> Column:
     c = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(F.translate(c, upper, upper.lower()))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def row_identity(docs: DataFrame, largest: bool = False) -> Column:
+    """What tells documents apart where ids repeat: the id and a hash of the text.
+
+    Identities are ordered by id, so that a null id comes last, or first where the
+    ``largest`` is looked for.
+    """
+    known = F.col("doc_id").isNotNull()
+    return F.struct((known if largest else ~known).alias("rank"), F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("text"))
+
+
+def one_row_each(docs: DataFrame, name: str, dropped: DataFrame, work: Workspace) -> DataFrame:
+    """``docs`` without the identities in ``dropped``, and with one row of every other.
+
+    Column ``name`` of both holds the identities; it is removed. Rows move between tasks
+    only where identities repeat.
+    """
+    left = docs.join(work.store("dropped", dropped.select(name)), name, "left_anti")
+    repeated = work.store("repeated", left.groupBy(name).count().where("count > 1").select(name))
+    once, copies = (left.join(repeated, name, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(copies.dropDuplicates([name])).drop(name)
