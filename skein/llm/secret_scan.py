@@ -35,6 +35,8 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 FALSE_DISCOVERY_RATE = 0.01
+# Ordinary long words that a fixed model of plain writing stands for, beside those of the corpus.
+MODEL_WORDS = 200
 # Randomness is compared in steps of a tenth of a power of ten, down to 1e-20.
 STEPS_PER_POWER, LAST_STEP = 10, 200
 # Tokens are banded by eight characters of length; the last band is open.
@@ -159,13 +161,25 @@ def _band(token: Column) -> Column:
     return F.least(F.lit(LAST_BAND), F.floor(F.char_length(token) / BAND_WIDTH)).cast("int")
 
 
+def _plain_chance(encoding: str, step: int) -> float:
+    """Share of ordinary long words that look random up to ``step``, by a fixed model.
+
+    Fitted to prose: the share grows with the cube of the steps, and is one in a
+    hundred at 25 steps. Against alphabets of one case, which plain words fill more
+    evenly, that share is reached at 10.
+    """
+    return min(1.0, 0.01 * ((step + 1) / (10 if encoding in ("upper", "lower") else 25)) ** 3)
+
+
 def discovery_limits(texts: DataFrame, text_col: str = "text") -> dict[tuple[str, int], int]:
     """The largest step of randomness that counts as a discovery, by encoding and length band.
 
     A first pass over the texts counts candidates and ordinary words by encoding,
     band and step. That table has at most ``5 * 17 * 201`` rows for any corpus. Words
     of a band are compared with candidates of the same and longer bands, since longer
-    plain text only looks less random. Bands without a limit have no discoveries.
+    plain text only looks less random. A fixed number of words that follow a model are
+    counted with them, so a corpus with few or no long words has limits too. Bands
+    without a limit have no discoveries.
     """
     tokens = texts.select(F.explode(F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(LONG_TOKEN), 0)).alias("token"))
     tokens = tokens.withColumn("encoding", _encoding(F.col("token"))).where("encoding is not null")
@@ -184,7 +198,7 @@ def discovery_limits(texts: DataFrame, text_col: str = "text") -> dict[tuple[str
             tested = [(r["step"], r["count"]) for r in rows if not r["plain"] and r["band"] == band]
             all_words, all_tested = sum(n for _, n in words), sum(n for _, n in tested)
             for step, _ in sorted(tested, reverse=True):
-                chance = (1 + sum(n for s, n in words if s <= step)) / (1 + all_words)
+                chance = (MODEL_WORDS * _plain_chance(encoding, step) + sum(n for s, n in words if s <= step)) / (MODEL_WORDS + all_words)
                 if chance * all_tested <= FALSE_DISCOVERY_RATE * sum(n for s, n in tested if s <= step):
                     limits[encoding, band] = step
                     break
@@ -212,8 +226,7 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Both are arrays of ``start, stop, kind, rank`` in code points, end exclusive, by
     start and then rank. ``secret_spans`` holds the known spans and, of the tokens
     that look random, those that touch no known span. A null or empty text has none.
-    Rows without ordinary long words to compare with yield known spans only. Repeated
-    rows are scanned alike; an empty table gives an empty result.
+    Repeated rows are scanned alike; an empty table gives an empty result.
     """
     limits = discovery_limits(docs, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -243,12 +256,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask`` and ``n_chars`` counted anew.
+    """``docs`` with every secret in ``text`` replaced by ``mask``, and ``n_chars``, if there, counted anew.
 
-    All rows, columns and texts without secrets stay as they are. Overlapping spans
-    become one mask.
+    All rows, repeated ones too, columns and texts without secrets stay as they are.
+    Overlapping spans become one mask. Null and empty texts stay null and empty.
     """
-    found = secret_spans(docs)
+    # Only the text stands beside the packed row, so no column can clash with the spans.
+    found = secret_spans(docs.select("text", F.struct("*").alias("row")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -257,7 +271,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         return F.struct(F.concat(state["out"], more).alias("out"), F.greatest(state["at"], span["stop"]).alias("at"))
 
     done = F.aggregate("secret_spans", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    cleaned = found.withColumn("_text", F.when(F.size("secret_spans") > 0, done).otherwise(F.col("text")))
-    count = F.when(F.size("secret_spans") > 0, F.char_length("_text")).otherwise(F.col("n_chars"))
-    new = {"text": F.col("_text"), "n_chars": count.cast(docs.schema["n_chars"].dataType)}
-    return cleaned.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    cleaned = found.select("row", (F.size("secret_spans") > 0).alias("masked"), F.when(F.size("secret_spans") > 0, done).otherwise(F.col("text")).alias("text"))
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        count = F.when(F.col("masked"), F.char_length("text")).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = count.cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
