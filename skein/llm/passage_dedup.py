@@ -32,6 +32,8 @@ GAP_COST = 0.05
 REACH = (1, 2, 3)
 # Word hashes a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+# Odd factor that spreads hashes over all 64 bits.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +46,7 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     hashes = np.zeros(n, np.uint64)
     for i in range(SEED_WORDS):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
+        hashes = hashes * MIXER + words[i : i + n]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
@@ -149,9 +151,12 @@ def equal_runs(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int
     return np.array(runs, np.int64).reshape(-1, 3)
 
 
-def _shingles(words: np.ndarray) -> set[tuple[int, ...]]:
-    values = words.tolist()
-    return set(zip(*(values[i:] for i in range(SHINGLE_WORDS))))
+def _shingles(words: np.ndarray) -> np.ndarray:
+    """One number for every run of ``SHINGLE_WORDS`` words, equal for equal runs."""
+    out = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
+    for i in range(SHINGLE_WORDS):
+        out = out * MIXER + words[i : i + len(out)]
+    return out
 
 
 def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]], words: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
@@ -165,11 +170,15 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
     if not len(runs) or runs[-1, 0] + runs[-1, 2] - runs[0, 0] < words:
         return []
     x, y, n = runs.T
+    if len(runs) == 1:
+        return [(int(x[0]), int(x[0] + n[0]), int(y[0]), int(y[0] + n[0]), 1.0)]
+    shingles_a, shingles_b = _shingles(a), _shingles(b)
+    held = lambda shingles, start, stop: set(shingles[start : max(start, stop - SHINGLE_WORDS + 1)].tolist())
     # A shared shingle adds to the score what keeps a sum of zero at the wanted similarity.
     gaps, cuts = np.zeros(len(runs)), [0]
     for i in range(1, len(runs)):
-        own = _shingles(a[x[i - 1] + n[i - 1] - SHINGLE_WORDS + 1 : x[i] + SHINGLE_WORDS - 1])
-        other = _shingles(b[y[i - 1] + n[i - 1] - SHINGLE_WORDS + 1 : y[i] + SHINGLE_WORDS - 1])
+        own = held(shingles_a, x[i - 1] + n[i - 1] - SHINGLE_WORDS + 1, x[i] + SHINGLE_WORDS - 1)
+        other = held(shingles_b, y[i - 1] + n[i - 1] - SHINGLE_WORDS + 1, y[i] + SHINGLE_WORDS - 1)
         both = len(own & other)
         gaps[i] = (1 + similarity) * both - similarity * (len(own) + len(other))
         apart = max(x[i] - x[i - 1] - n[i - 1], y[i] - y[i - 1] - n[i - 1])
@@ -192,7 +201,7 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
             continue
         first, last = int(first[last]), low + last
         a_from, a_to, b_from, b_to = (int(v) for v in (x[first], x[last] + n[last], y[first], y[last] + n[last]))
-        own, other = _shingles(a[a_from:a_to]), _shingles(b[b_from:b_to])
+        own, other = held(shingles_a, a_from, a_to), held(shingles_b, b_from, b_to)
         alike = len(own & other) / max(1, len(own | other))
         if alike >= similarity:
             found.append((a_from, a_to, b_from, b_to, alike))
@@ -203,6 +212,20 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
     return found
 
 
+def joined_with_first(rows: DataFrame, first: DataFrame, key: str, work: Workspace, name: str) -> DataFrame:
+    """``rows`` joined with the one row that ``first`` has for a key; ``first`` counts the key's ``holders``.
+
+    Keys that each hold more than a thousandth of all holders are fewer than a thousand.
+    Their rows stay where they are and meet a broadcast copy, so no task gets all rows of
+    a common passage.
+    """
+    first = work.store(name, first)
+    total = first.agg(F.sum("holders")).first()[0] or 0
+    often, seldom = (first.where(test).drop("holders") for test in (F.col("holders") > total / 1000, F.col("holders") <= total / 1000))
+    apart = rows.join(F.broadcast(often.select(key)), key, "left_anti").join(seldom, key)
+    return rows.join(F.broadcast(often), key).unionByName(apart)
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of at least ``words`` words that a document shares with an earlier one.
 
@@ -243,10 +266,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     texts = work.store("texts", source.mapInArrow(reduce, f"id {kind}, codes binary, hashes array<long>, places array<int>"))
     seeded = texts.select("id", F.explode(F.arrays_zip("hashes", "places")).alias("seed")).select("id", F.col("seed.hashes").alias("hash"), F.col("seed.places").alias("at"))
-    first = seeded.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-    shared = work.store("shared", first.where("first.id < last").select("hash", F.col("first.id").alias("source_id"), F.col("first.at").alias("source_at")))
+    first = seeded.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"), F.count("*").alias("holders"))
+    shared = first.where("first.id < last").select("hash", F.col("first.id").alias("source_id"), F.col("first.at").alias("source_at"), "holders")
     # A list holds the shared seeds of one document; a first holder keeps its own for the seams.
-    held = seeded.join(shared, "hash").groupBy("id").agg(F.collect_list(F.struct("at", "hash", "source_id", "source_at")).alias("seeds"))
+    held = joined_with_first(seeded, shared, "hash", work, "shared").groupBy("id").agg(F.collect_list(F.struct("at", "hash", "source_id", "source_at")).alias("seeds"))
     columns = ["id", "source_id", *"abcdxyn", "keys"]
     schema = f"id {kind}, source_id {kind}, a int, b int, c int, d int, x array<int>, y array<int>, n array<int>, keys array<long>"
     kinds = [pa.int32()] * 4 + [pa.list_(pa.int32())] * 3 + [pa.list_(pa.int64())]
@@ -276,8 +299,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     direct = work.store("direct", held.where(F.size("seeds") > 1).mapInArrow(chain, schema))
     across = direct.where("source_id is null").select("id", F.explode(F.arrays_zip("keys", "x", "y")).alias("seam"))
     across = across.select("id", F.col("seam.keys").alias("key"), F.col("seam.x").alias("at"), F.col("seam.y").alias("last_at"))
-    first = across.groupBy("key").agg(F.min(F.struct("id", "at", "last_at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    tied = across.join(first.select("key", "first"), "key").where("id != first.id")
+    first = across.groupBy("key").agg(F.min(F.struct("id", "at", "last_at")).alias("first"), F.max("id").alias("last"), F.count("*").alias("holders"))
+    tied = joined_with_first(across, first.where("first.id < last").drop("last"), "key", work, "seams").where("id != first.id")
     both_ends = F.explode(F.array(F.struct("at", F.col("first.at").alias("source_at")), F.struct(F.col("last_at").alias("at"), F.col("first.last_at").alias("source_at"))))
     tied = tied.select("id", F.col("first.id").alias("source_id"), both_ends.alias("match")).groupBy("id", "source_id").agg(F.collect_set("match").alias("matches"))
 
