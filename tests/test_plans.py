@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from skein.config import load
 from skein.operators import relational, windows
 from skein.sources import stores
+from skein.sources.topics import good_app_events
 
 
 def plan(df) -> str:
@@ -42,5 +44,5 @@ def test_hot_user_windows_are_chunked(spark, sf01):
 
 
 def test_hashes_are_reduced_before_the_shuffle(spark, sf01):
-    p = plan(stores.user_latest_hashes(spark, sf01))
+    p = plan(stores.latest_hashes(good_app_events(load(spark, sf01, "topic_records"))))
     assert "partial_max" in p or "PartialMerge" in p or "partial" in p.lower()
