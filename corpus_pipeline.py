@@ -3,6 +3,9 @@
 Toxic documents go, then exact copies, then near copies; secrets are masked, and what
 is left is packed into sequences. Each stage's result is written to the shared
 folder and read back, so a lost executor never costs more than the stage it was in.
+
+All stages count a null text as empty, keep columns besides their own whatever their
+names (packing returns pieces instead), and give an empty result for an empty table.
 """
 
 from __future__ import annotations
@@ -24,17 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts, so one empty text and one row of any repeats."""
     return without_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicate texts."""
+    """One document of each group of near-duplicate texts; texts without words form one group."""
     return without_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets in their texts masked."""
+    """All documents, with secrets in their texts masked; null and empty texts stay so."""
     return redact_secrets(docs)
 
 
