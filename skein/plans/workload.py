@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.config import load
+from skein.config import cut_lineage, load
 from skein.plans.sql import STATUS, register_tables, sql_pipeline
 from skein.records import final_records, status
 
@@ -93,6 +93,30 @@ def stale_table_report(spark: SparkSession, folder: str) -> DataFrame:
     return sql_pipeline(spark, STALE_TABLES)
 
 
+def fewest_steps(edges: DataFrame) -> DataFrame:
+    """All pairs of different nodes that ``edges`` (``source, target``) connect, with the fewest ``steps`` between them.
+
+    Each pass joins the paths found so far end to end, which doubles their length, so a
+    chain of a thousand tables takes ten passes. Circles end like all else: when a
+    pass finds no new pair and no shorter way.
+    """
+    paths = cut_lineage(edges.where("source != target").distinct().withColumn("steps", F.lit(1)))
+    before = None
+    while (now := paths.agg(F.count("*"), F.sum("steps")).first()) != before:
+        before = now
+        onward = paths.select(F.col("source").alias("target"), F.col("target").alias("end"), F.col("steps").alias("more"))
+        longer = paths.join(onward, "target").where("source != end").select("source", F.col("end").alias("target"), (F.col("steps") + F.col("more")).alias("steps"))
+        paths = cut_lineage(paths.unionByName(longer).groupBy("source", "target").agg(F.min("steps").alias("steps")))
+    return paths
+
+
+def table_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table together with those built from it, directly or through other tables."""
+    register_tables(spark, folder, ("instructions", "job_events"))
+    builds = sql_pipeline(spark, STALE_TABLES[:2]).select(F.explode("sources").alias("source"), F.col("table_name").alias("target"))
+    return fewest_steps(builds).select(F.col("source").alias("source_table"), F.col("target").alias("dependent_table"), "steps")
+
+
 # ---------------------------------------------------------------------------
 # The same answers in DuckDB SQL over tables registered under their names.
 # ---------------------------------------------------------------------------
@@ -115,7 +139,7 @@ SELECT shape, count(DISTINCT s.request_id) AS requests, count(f.job_id) AS runs,
 FROM shapes s LEFT JOIN f USING (request_id) GROUP BY shape
 """
 
-STALE_TABLES_DUCKDB = r"""
+CURRENT_BUILDS_DUCKDB = r"""
 WITH writes AS (
   SELECT lower(regexp_extract(instruction, '(?i)^\s*insert\s+overwrite\s+table\s+([a-z0-9_]+\.[a-z0-9_]+)', 1)) AS table_name, *
   FROM instructions
@@ -129,10 +153,24 @@ WITH writes AS (
            regexp_extract_all(instruction, '(?i)\b(from|join)\s+([a-z0-9_]+\.[a-z0-9_]+)', 2), lambda t: lower(t)))),
            lambda t: t <> table_name) AS sources
   FROM latest
-), newest AS (
+)
+"""
+
+STALE_TABLES_DUCKDB = CURRENT_BUILDS_DUCKDB + r""", newest AS (
   SELECT s.table_name, max(b.written_at) AS newest_source
   FROM (SELECT table_name, unnest(sources) AS source FROM built) s JOIN built b ON b.table_name = s.source GROUP BY 1
 )
 SELECT table_name, request_id, written_at, sources, newest_source, coalesce(newest_source > written_at, false) AS stale
 FROM built LEFT JOIN newest USING (table_name)
 """
+
+# A shortest way passes no table twice, so none is longer than the number of built tables.
+TABLE_IMPACT_DUCKDB = CURRENT_BUILDS_DUCKDB.replace("WITH", "WITH RECURSIVE", 1) + r""", edges AS (
+  SELECT DISTINCT unnest(sources) AS source, table_name AS target FROM built
+), ways AS (
+  SELECT source, target, 1 AS steps FROM edges
+  UNION
+  SELECT w.source, e.target, steps + 1 FROM ways w JOIN edges e ON e.source = w.target WHERE steps < (SELECT count(*) FROM built)
+)
+SELECT source AS source_table, target AS dependent_table, min(steps) AS steps FROM ways WHERE source <> target GROUP BY ALL
+"""

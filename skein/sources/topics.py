@@ -99,8 +99,8 @@ def good_app_events(records: DataFrame) -> DataFrame:
     return parse_app_events(records).where("good").drop("good")
 
 
-def unique_app_events(records: DataFrame) -> DataFrame:
-    """Good app events, one per ``event_id``.
+def unique_app_events(records: DataFrame, **more: Column) -> DataFrame:
+    """Good app events, one per ``event_id``; ``more`` adds columns computed from the parsed record.
 
     Producer retries repeat an event at a later offset; the record with the
     smallest partition and offset stands for the event. Done as a ``min`` over a
@@ -108,7 +108,7 @@ def unique_app_events(records: DataFrame) -> DataFrame:
     don't change it.
     """
     events = good_app_events(records)
-    first = F.min(F.struct("partition", "offset", "user_name", "event_type", "amount", "event_time", "timestamp"))
+    first = F.min(F.struct("partition", "offset", "user_name", "event_type", "amount", "event_time", "timestamp", *(c.alias(name) for name, c in more.items())))
     return events.groupBy("event_id").agg(first.alias("e")).select(
         "event_id",
         F.col("e.user_name").alias("user_name"),
@@ -118,6 +118,7 @@ def unique_app_events(records: DataFrame) -> DataFrame:
         F.col("e.partition").alias("partition"),
         F.col("e.offset").alias("offset"),
         F.col("e.timestamp").alias("timestamp"),
+        *(F.col(f"e.{name}").alias(name) for name in more),
     )
 
 
