@@ -1,17 +1,20 @@
 """Main text of web pages by container paths on which a host's pages agree.
 
-Every page scores its containers by the text they hold, less links; menus and other
-side matter don't count, since they are left out of the text wherever they stand. Paths of tags and classes, with numbers generalised, collect the scores
-of a host's pages, and the best path of each host then picks the text of all its pages.
-One odd page is thus read like its siblings.
+A page's text is counted in its containers, named by paths of tags and classes with
+numbers generalised. A host's pages vote together: text that stands in a container on
+page after page is furniture, such as the site's name or a copyright line, and the
+path that holds what is left is the winner. All pages of the host are then read again
+by the winning path. One odd page is thus read like its siblings.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skein.config import load
-from skein.llm.workspace import Workspace
+from skein.llm.workspace import Workspace, free_name
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+# Quotes hide a ">" only where they hold an attribute's value.
+MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<[!?][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is no text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "title", "textarea", "select", "button"}
 SIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
 SIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
-# Words in a class or id that mark side matter.
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|sidebar|footer|masthead|comments?|disqus|replies|related|share|sharing|social|newsletter|subscribe|signup|login|search|pagination|pager)(?=$|[\s_-])",
-    re.I,
+# Words that name side matter in a class or id, and words that may stand beside them. A name
+# with any other word, such as "search-results" or "social-history", says nothing.
+SIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promos promotion cookie cookies consent gdpr notice notices popup modal"
+    " menu menus nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead comment comments disqus reply replies related share sharing social"
+    " newsletter subscribe signup login search pagination pager".split()
+)
+FRAME_WORDS = set(
+    "area bar block bottom box button buttons container content form global group icons inner item items left links list main outer page panel post posts"
+    " primary reader right row secondary section site slot thread top unit user widget wrap wrapper".split()
 )
 LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "dt", "dd", "figcaption", "summary"}
 BLOCKS = LEAVES | SIDE_TAGS | {
@@ -41,13 +50,23 @@ BLOCKS = LEAVES | SIDE_TAGS | {
 CONTAINERS = BLOCKS - LEAVES - {"hr", "li", "tr", "thead", "tbody", "tfoot"}
 
 
+@lru_cache(10_000)
+def names_side(names: str) -> bool:
+    """Whether one of the ``names`` in a class or id attribute stands for side matter."""
+    for name in names.split():
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+", name)}
+        if words & SIDE_WORDS and words <= SIDE_WORDS | FRAME_WORDS:
+            return True
+    return False
+
+
 def _is_side(tag: str, attributes: dict[str, str], inside: list[str]) -> bool:
-    """Whether an element holds side matter; a header inside an article belongs to it."""
+    """Whether an element holds side matter; a header inside an article or main part belongs to it."""
     if tag in SIDE_TAGS or attributes.get("role", "").lower() in SIDE_ROLES:
         return True
     if tag == "header":
-        return "article" not in inside
-    return tag not in ("html", "body", "article", "main") and any(SIDE_NAMES.search(attributes.get(k, "")) for k in ("class", "id"))
+        return "article" not in inside and "main" not in inside
+    return tag not in ("html", "body", "article", "main") and any(names_side(attributes.get(k, "")) for k in ("class", "id"))
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
@@ -110,28 +129,76 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], bool, int, str]]:
             path = ""
             if tag in CONTAINERS:
                 outer = next((p for _, p, _ in reversed(stack) if p), "")
-                names = re.sub(r"\d+", "#", ".".join(attributes.get("class", "").split()))
+                names = re.sub(r"\d+", "#", ".".join(attributes.get("class", "").replace("/", "_").split()))
                 path = f"{outer}/{tag}" + (f".{names}" if names else "")
             stack.append((tag, path, side))
         elif tag in ("br", "td", "th", "img", "input"):
             words.append(" ")
 
 
-def container_scores(blocks: list[tuple]) -> Counter:
-    """Thousandths of the page's main text in each container, less its links."""
-    scores, total = Counter(), sum(len(text) - linked for _, side, linked, text in blocks if not side) or 1
+def own_texts(blocks: list[tuple]) -> dict[str, tuple[int, int]]:
+    """Characters outside links, and a checksum, of the text that stands directly in each container.
+
+    The path "" stands for the page and is always there. Side matter is left out.
+    """
+    texts, sizes = defaultdict(list), Counter({"": 0})
+    for paths, side, linked, text in blocks:
+        if not side:
+            path = paths[-1] if paths else ""
+            texts[path].append(text)
+            sizes[path] += len(text) - linked
+    return {path: (size, crc32("\n".join(texts[path]).encode("utf-8", "replace"))) for path, size in sizes.items()}
+
+
+def page_container(blocks: list[tuple], furniture: set[str]) -> str:
+    """The smallest container of all the page's text but side matter and furniture, or an article that holds most of it."""
+    inside, total = Counter(), 0
     for paths, side, linked, text in blocks:
-        for path in set(paths):
-            scores[path] += 0 if side else len(text) - 2 * linked
-    return Counter({path: round(1000 * max(-total, score) / total) for path, score in scores.items()})
+        if not side and (paths[-1] if paths else "") not in furniture:
+            total += len(text) - linked
+            for path in set(paths):
+                inside[path] += len(text) - linked
+    if not total:
+        return page_container(blocks, set()) if furniture else ""
+    most = [path for path, size in inside.items() if size == total or 2 * size > total and tag_of(path) in ("article", "main")]
+    return max(most, key=lambda path: (tag_of(path) == "article", len(path)), default="")
+
+
+def tag_of(path: str) -> str:
+    """The tag of a path's last container."""
+    return path.rpartition("/")[2].partition(".")[0]
+
 
+def main_text(blocks: list[tuple], path: str | None, furniture: set[str]) -> str:
+    """Text of the blocks in containers at ``path``; where the page has none, or it is the whole page, in the page's own best container."""
+    if not path or tag_of(path) in ("html", "body") or not any(path in paths and not side for paths, side, _, _ in blocks):
+        path = page_container(blocks, furniture)
+    return "\n".join(text for paths, side, _, text in blocks if not side and (not path or path in paths))
 
-def main_text(blocks: list[tuple], path: str | None) -> str:
-    """Text of the blocks in containers at ``path``, or in the page's own best container."""
-    if not any(path in paths and not side for paths, side, _, _ in blocks):
-        scores = container_scores(blocks)
-        path = max(scores, key=lambda p: (scores[p], len(p), p), default=None)
-    return "\n".join(text for paths, side, _, text in blocks if not side and (path is None or path in paths))
+
+def host_paths(votes: DataFrame) -> DataFrame:
+    """The winning path and the furniture of each host, as ``host, path, furniture``.
+
+    ``votes`` has ``host, path, pages, size, low, high``: pages with text directly in
+    a container, its characters, and its smallest and greatest checksum. Furniture is
+    text that is the same wherever its container occurs, on at least half of the host's
+    pages. The winner is an article or main part with most of the other text, else the smallest
+    container with all of it.
+    """
+    votes = votes.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high"))
+    pages = votes.where("path = ''").select("host", F.col("pages").alias("of"))
+    same = (F.col("pages") > 1) & (2 * F.col("pages") >= F.col("of")) & (F.col("low") == F.col("high"))
+    votes = votes.join(pages, "host").select("host", "path", same.alias("same"), F.when(same, 0).otherwise(F.col("size")).alias("size"))
+    furniture = votes.where("same").groupBy("host").agg(F.collect_list("path").alias("furniture"))
+
+    # Every container counts for those around it too.
+    around = F.expr("transform(sequence(1, size(split(path, '/'))), i -> substring_index(path, '/', i))")
+    held = votes.where("size > 0").select("host", F.explode(around).alias("path"), "size").groupBy("host", "path").agg(F.sum("size").alias("size"))
+    total = held.where("path = ''").select("host", F.col("size").alias("total"))
+    tag = F.substring_index(F.substring_index("path", "/", -1), ".", 1)
+    fit = held.join(total, "host").where((F.col("size") == F.col("total")) | (2 * F.col("size") > F.col("total")) & tag.isin("article", "main"))
+    winners = fit.groupBy("host").agg(F.max_by("path", F.struct(tag == "article", F.length("path"), "path")).alias("path"))
+    return winners.join(furniture, "host", "left")
 
 
 def extract_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html", out_col: str = "text") -> DataFrame:
@@ -139,35 +206,39 @@ def extract_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html"
 
     Blocks are joined by line ends, white space inside a block becomes one space, and
     character references are decoded. A null or empty page has an empty text. Pages
-    without a host, or without their host's winning path, use their own best container;
-    of equal votes the longer path wins. Repeated rows give equal texts. An empty table
-    gives an empty result.
+    without a host, or without their host's winning path, use their own best container.
+    Repeated rows give equal texts; where all pages of a host are equal, none of their text is
+    furniture. Other columns may have any names. An empty table gives an empty result.
     """
     work = Workspace(pages.sparkSession, "html-text")
-    pages = pages.drop(out_col).withColumn("_host", F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[^/?#]*//([^/?#]+)", 1)))
+    pages = pages.drop(out_col)
+    host = free_name(pages, "host")
+    pages = pages.withColumn(host, F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[^/?#]*//([^/?#]+)", 1)))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = Counter()
-            for host, html in zip(*batch.columns):
-                for path, n in container_scores(text_blocks(html.as_py() or "")).items():
-                    votes[host.as_py(), path] += n
-            rows = [(host, path, n) for (host, path), n in votes.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "votes"])
-
-    votes = pages.where("_host != ''").select("_host", F.col(html_col).cast("string")).mapInArrow(score, "host string, path string, votes long")
-    votes = votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    winners = votes.groupBy("host").agg(F.max_by("path", F.struct("votes", F.length("path"), "path")).alias("_path"))
-    winners = work.store("winners", winners.select(F.col("host").alias("_host"), "_path"))
-    joined = pages.join(winners, "_host", "left").select(*[c for c in pages.columns if c != "_host"], "_path")
+            votes = {}
+            for of, html in zip(*batch.columns):
+                for path, (size, check) in own_texts(text_blocks(html.as_py() or "")).items():
+                    n, sizes, low, high = votes.get((of.as_py(), path), (0, 0, check, check))
+                    votes[of.as_py(), path] = n + 1, sizes + size, min(low, check), max(high, check)
+            rows = [(*key, *values) for key, values in votes.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.string()] * 2 + [pa.int64()] * 4)], ["host", "path", "pages", "size", "low", "high"])
+
+    asked = pages.where(F.col(host) != "").select(host, F.col(html_col).cast("string"))
+    votes = work.store("votes", asked.mapInArrow(vote, "host string, path string, pages long, size long, low long, high long"))
+    winners = work.store("winners", host_paths(votes)).withColumnRenamed("host", host)
+    path, furniture = free_name(pages, "path"), free_name(pages, "furniture")
+    joined = pages.join(winners.withColumnsRenamed({"path": path, "furniture": furniture}), host, "left").select(*[c for c in pages.columns if c != host], path, furniture)
     at = joined.columns.index(html_col)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(text_blocks(html.as_py() or ""), path.as_py()) for html, path in zip(batch.column(at), batch.column(batch.num_columns - 1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], out_col])
+            rows = zip(batch.column(at), batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1))
+            texts = [main_text(text_blocks(html.as_py() or ""), path.as_py(), set(same.as_py() or ())) for html, path, same in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], out_col])
 
-    return joined.mapInArrow(extract, StructType([*joined.schema.fields[:-1], StructField(out_col, StringType())]))
+    return joined.mapInArrow(extract, StructType([*joined.schema.fields[:-2], StructField(out_col, StringType())]))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
