@@ -111,13 +111,18 @@ def seams(at: np.ndarray, hashes: np.ndarray, sources: list, source_at: np.ndarr
     return out
 
 
-def _extended(left: np.ndarray, right: np.ndarray) -> int:
-    """Words by which two sequences stay alike, a differing word costing as much as four equal ones."""
-    n = min(len(left), len(right))
-    if not n:
-        return 0
-    value = np.cumsum(np.where(left[:n] == right[:n], 1, -4))
-    return int(value.argmax()) + 1 if value.max() > 0 else 0
+def _extended(runs: list[tuple[int, int]]) -> int:
+    """Words by which two texts stay alike, given their runs of equal words from here on.
+
+    A differing word costs as much as four equal ones.
+    """
+    value = best = reach = end = 0
+    for start, stop in runs:
+        value += stop - start - 4 * (start - end)
+        end = stop
+        if value > best:
+            best, reach = value, stop
+    return reach
 
 
 def straight(chain: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -140,11 +145,16 @@ def equal_runs(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int
         if n <= 0:
             continue
         next_x, next_y = stretches[i + 1][:2] if i + 1 < len(stretches) else (len(a), len(b))
-        back = _extended(a[p:x][::-1], b[q:y][::-1])
-        n += _extended(a[x + n : next_x], b[y + n : next_y]) + back
-        x, y = x - back, y - back
-        same = np.concatenate([[0], a[x : x + n] == b[y : y + n], [0]]).astype(np.int8)
-        for start, stop in np.flatnonzero(np.diff(same)).reshape(-1, 2).tolist():
+        back, ahead = min(x - p, y - q), n + max(0, min(next_x - x, next_y - y) - n)
+        same = a[x - back : x + ahead] == b[y - back : y + ahead]
+        # Positions of equal words relative to the stretch, as starts and ends by turns.
+        edges = (np.flatnonzero(same[1:] != same[:-1]) + (1 - back)).tolist()
+        edges = [-back] * bool(same[0]) + edges + [ahead] * bool(same[-1])
+        equal = list(zip(edges[::2], edges[1::2]))
+        first = -_extended([(max(0, -stop), -start) for start, stop in reversed(equal) if start < 0])
+        last = n + _extended([(max(0, start - n), stop - n) for start, stop in equal if stop > n])
+        for start, stop in equal:
+            start, stop = max(start, first), min(stop, last)
             if stop - start >= SHINGLE_WORDS:
                 runs.append((x + start, y + start, stop - start))
                 p, q = x + stop, y + stop
