@@ -25,6 +25,8 @@ from skein.llm.workspace import Workspace, free_name, one_row_each, row_identity
 HASH_SEED = 42
 # Fingerprints compared at once; larger buckets are dealt out as pairs of such tiles.
 TILE = 1024
+# Lists of fingerprints that one task compares, where there are more than every core can have.
+TASK_LISTS = 50_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -64,7 +66,7 @@ def within_distance(prints: np.ndarray, max_bits: int) -> np.ndarray:
     Bit planes hold one bit of every fingerprint. Each query adds its difference
     plane to bitwise counters with carry-save steps; the counters start so that they
     overflow exactly beyond ``max_bits``. A query is abandoned once it has overflowed
-    against every fingerprint.
+    against every fingerprint but its own.
     """
     n = len(prints)
     bits = np.unpackbits(prints.astype(np.uint64).view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
@@ -78,21 +80,28 @@ def within_distance(prints: np.ndarray, max_bits: int) -> np.ndarray:
     counters = [np.full((n, planes.shape[1]), ~np.uint64(0) if start >> i & 1 else np.uint64(0)) for i in range(width)]
     over = np.zeros((n, planes.shape[1]), np.uint64)
     over[:, -1] = ~np.uint64(0) << np.uint64(n % 64) if n % 64 else np.uint64(0)
+    own = np.packbits(np.eye(n, 64 * planes.shape[1], dtype=np.uint8), axis=1, bitorder="little").view(np.uint64)
     for i in range(64):
         carry = planes[i][None, :] ^ flips[i][active][:, None]
         for k in range(width):
             counters[k], carry = counters[k] ^ carry, counters[k] & carry
         over |= carry
         if i % 8 == 7:
-            alive = (over != ~np.uint64(0)).any(axis=1)
+            alive = undecided(over, own)
+            if not alive.any():
+                return np.eye(n, dtype=bool)
             if not alive.all():
-                active, over, counters = active[alive], over[alive], [c[alive] for c in counters]
-    near = np.zeros((n, n), bool)
-    if len(active):
-        near[active] = np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little")[:, :n]
+                active, over, own, counters = active[alive], over[alive], own[alive], [c[alive] for c in counters]
+    near = np.eye(n, dtype=bool)
+    near[active] = np.unpackbits((~over).view(np.uint8), axis=1, bitorder="little")[:, :n]
     return near
 
 
+def undecided(over: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Which queries may still be near a fingerprint other than their ``own``, given those they are ``over`` the distance to."""
+    return (over | own != ~np.uint64(0)).any(axis=1)
+
+
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that connect the same fingerprints as all pairs within ``max_bits`` would."""
     near = within_distance(prints, max_bits)
@@ -131,8 +140,11 @@ def near_links(prints: DataFrame, max_bits: int, work: Workspace) -> DataFrame:
             links = [x for row in batch.column(0) for x in spanning_links(row.values.to_numpy(zero_copy_only=False), max_bits)]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    # A list holds the fingerprints of at most two tiles.
-    return tiles.groupBy("key", "tile").agg(F.collect_list("print").alias("prints")).select("prints").mapInArrow(compare, "a long, b long")
+    # A list holds the fingerprints of at most two tiles. They are few bytes but much work, so
+    # their number, not their size, decides how many tasks share them.
+    lists = buckets.agg(F.sum(F.expr("tiles * (tiles + 1L) div 2"))).first()[0] or 0
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, lists // TASK_LISTS)
+    return tiles.repartition(tasks, "key", "tile").groupBy("key", "tile").agg(F.collect_list("print").alias("prints")).select("prints").mapInArrow(compare, "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
