@@ -16,6 +16,7 @@ from skein.records import distinct_rows, engine_of, final_records, status, utc_d
 
 # Largest registry or dimension table shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 # ---------------------------------------------------------------------------
@@ -43,13 +44,18 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def join_broadcast(fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_broadcast(
+    fact: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """Join a dimension table without shuffling the fact table.
 
-    The dimension is shipped to every task only after its row count is checked
-    against ``max_rows``; a larger one is joined by a shuffle on the keys.
+    The dimension is shipped to every task only after its rows and their bytes,
+    written as JSON, are checked against ``max_rows`` and ``max_bytes``; a larger one is
+    joined by a shuffle on the keys.
     """
-    small = dim.limit(max_rows + 1).count() <= max_rows
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = dim.limit(max_rows + 1).select(width.alias("width")).agg(F.count(F.lit(1)), F.sum("width")).first()
+    small = rows <= max_rows and (size or 0) <= max_bytes
     return fact.join(F.broadcast(dim) if small else dim, on, how)
 
 

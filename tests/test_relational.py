@@ -95,6 +95,8 @@ def test_join_broadcast_checks_the_size(spark):
         large = relational.join_broadcast(fact, dim, "k", max_rows=5)
         assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
         assert large.count() == 10
+        wide = relational.join_broadcast(fact, dim.withColumn("text", F.repeat(F.lit("x"), 1000)), "k", max_bytes=5000)
+        assert "BroadcastHashJoin" not in wide._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
