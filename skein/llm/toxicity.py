@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,69 +30,67 @@ DISCOUNT = 0.75
 # Labelled documents used at most, of either class.
 TRAINING_ROWS = 20_000
 # Word evidence a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class ToxicityModel:
-    """Evidence of words and scores of texts; plain counts, so it can be sent to workers."""
+    """Evidence of words and scores of texts; plain numbers, so it can be sent to workers.
+
+    Of the counts only what they tell is kept: the evidence of every sequence seen, and
+    for every context that of a character that neither class has seen after it.
+    """
 
     def __init__(self, counts: dict[str, tuple[int, int]]):
         """``counts``: documents of each class, ordinary first, that hold a character sequence."""
-        self.counts = counts
-        self.contexts = defaultdict(lambda: [0, 0, 0, 0])
-        self.shared, self.shared_contexts = Counter(), defaultdict(lambda: [0, 0])
+        contexts = defaultdict(lambda: [0, 0, 0, 0])
+        shared, shared_contexts = Counter(), defaultdict(lambda: [0, 0])
         for gram, of in counts.items():
-            context = self.contexts[gram[:-1]]
+            context = contexts[gram[:-1]]
             for k in (0, 1):
                 context[k] += of[k]
                 context[2 + k] += of[k] > 0
         level = set(counts)
         for length in range(ORDER - 1, 0, -1):
             longer = {g for g in level if len(g) == length + 1}
-            self.shared.update(g[1:] for g in longer)
+            shared.update(g[1:] for g in longer)
             level = (level - longer) | {g[1:] for g in longer}
-        for gram, n in self.shared.items():
-            self.shared_contexts[gram[:-1]][0] += n
-            self.shared_contexts[gram[:-1]][1] += 1
-        self.contexts, self.shared_contexts = dict(self.contexts), dict(self.shared_contexts)
+        for gram, n in shared.items():
+            shared_contexts[gram[:-1]][0] += n
+            shared_contexts[gram[:-1]][1] += 1
+
+        @cache
+        def backoff(gram: str) -> float:
+            """Shared probability of the last character after the others."""
+            lower = backoff(gram[1:]) if len(gram) > 1 else 1 / 500
+            if gram[:-1] not in shared_contexts:
+                return lower
+            total, kinds = shared_contexts[gram[:-1]]
+            return (max(shared.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total
+
+        def evidence(gram: str, seen: tuple[int, int]) -> float:
+            """Toxic minus ordinary log-probability of the last character after the others."""
+            context, lower, logs = contexts[gram[:-1]], backoff(gram[1:] if len(gram) > 1 else gram), []
+            for k in (0, 1):
+                total = context[k]
+                logs.append(math.log((max(seen[k] - DISCOUNT, 0) + DISCOUNT * context[2 + k] * lower) / total if total else lower))
+            return logs[1] - logs[0]
+
+        self.grams = {gram: evidence(gram, seen) for gram, seen in counts.items()}
+        # Both classes fall back on the same probability of an unseen character, so only their weights for it differ.
+        weights = lambda of: [math.log(DISCOUNT * of[2 + k] / of[k]) if of[k] else 0.0 for k in (0, 1)]
+        self.unseen = {context: toxic - ordinary for context, (ordinary, toxic) in ((c, weights(of)) for c, of in contexts.items())}
         self.curve = None
-        self.grams: dict[str, float] = {}
         self.words: dict[bytes, float] = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"grams": {}, "words": {}}
-
-    def _backoff(self, gram: str) -> float:
-        """Shared probability of the last character after the others."""
-        lower = self._backoff(gram[1:]) if len(gram) > 1 else 1 / 500
-        context = self.shared_contexts.get(gram[:-1])
-        if not context:
-            return lower
-        total, kinds = context
-        return (max(self.shared.get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total
-
-    def _evidence(self, gram: str) -> float:
-        """Toxic minus ordinary log-probability of the last character after the others."""
-        context = self.contexts.get(gram[:-1])
-        if not context:
-            return 0.0
-        backoff = self._backoff(gram[1:] if len(gram) > 1 else gram)
-        seen, logs = self.counts.get(gram, (0, 0)), []
-        for k in (0, 1):
-            total = context[k]
-            logs.append(math.log((max(seen[k] - DISCOUNT, 0) + DISCOUNT * context[2 + k] * backoff) / total if total else backoff))
-        return logs[1] - logs[0]
+        return self.__dict__ | {"words": {}}
 
     def word(self, word: bytes) -> float:
         """Evidence of one lower-cased word."""
         total = 0.0
         for gram in spelled(word):
             value = self.grams.get(gram)
-            if value is None:
-                if len(self.grams) >= REMEMBERED:
-                    self.grams.clear()
-                value = self.grams[gram] = self._evidence(gram)
-            total += value
+            total += self.unseen.get(gram[:-1], 0.0) if value is None else value
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         self.words[word] = total

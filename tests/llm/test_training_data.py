@@ -6,6 +6,7 @@ All texts, labels and credentials here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -24,7 +25,7 @@ from skein.llm.packing import hilbert_keys, pack_documents
 from skein.llm.passage_dedup import chains, shared_passages
 from skein.llm.secret_scan import KNOWN_SHAPES, redact_secrets, secret_spans, spelled
 from skein.llm.simhash import fingerprint, simhash_groups, within_distance, without_near_copies
-from skein.llm.toxicity import train_toxicity, with_toxicity
+from skein.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
 from skein.llm.vector_search import best_in_shard, quantized, top_k
 
 WORDS = ["".join(random.Random(i).choices("abcdefghilmnoprstu", k=2 + i % 7)) for i in range(800)]
@@ -98,6 +99,16 @@ def test_bit_sliced_distances(bits):
     assert (within_distance(prints, bits) == (np.bitwise_count(prints[:, None] ^ prints) <= bits)).all()
 
 
+def test_toxicity_model_keeps_its_size():
+    model = ToxicityModel({"^a": (3, 1), "^ab": (2, 0), "^ac": (0, 4)})
+    size = len(model.grams)
+    evidence = [model.word(word) for word in (b"ad", b"zq", b"ab")]
+    assert len(model.grams) == size == 3
+    # After "^a" toxic texts had one kind of character in 4 and ordinary ones one in 2.
+    assert abs(evidence[0] - model.grams["^a"] - math.log(2 / 4)) < 1e-12
+    assert evidence[1] == model.unseen["^"] and evidence[2] < evidence[0]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     rows, labels = [], []
