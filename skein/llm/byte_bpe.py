@@ -26,6 +26,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from skein.config import load
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tiktoken library gives up on white space of about a million characters.
+LONG_TEXT, LONG_SPACE = 100_000, regex.compile(r"\s{50000}")
 # Words a worker remembers before it starts afresh; about 150 MB.
 REMEMBERED = 600_000
 
@@ -42,8 +44,8 @@ class ByteTokenizer:
 
     ``path`` is a rank file (``.tiktoken``: a base64 token and its rank per line) or a
     tokenizer file of the tokenizers library (``.json``). Strings that look like
-    special tokens are ordinary text. With ``fast`` the tiktoken library merges new
-    words: the same ids, several times sooner.
+    special tokens are ordinary text. With ``fast`` the tiktoken library encodes whole
+    texts and no words are remembered: the same ids, several times sooner.
     """
 
     def __init__(self, path: str, fast: bool = False):
@@ -68,7 +70,7 @@ class ByteTokenizer:
             # Any two tokens may merge if their join is a token, and the lowest rank merges first.
             merges = [(t[:i], t[i:]) for t in sorted(ranks, key=ranks.get) for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
             self._model = BPE({self._spell(t): r for t, r in ranks.items()}, [(self._spell(a), self._spell(b)) for a, b in merges], ignore_merges=True)
-        self._merge = self._tiktoken_merge() if fast else self._model_merge
+        self._whole = self._tiktoken_encode() if fast else None
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
@@ -76,10 +78,10 @@ class ByteTokenizer:
     def _spell(self, data: bytes) -> str:
         return data.decode("latin-1").translate(self._spelled)
 
-    def _model_merge(self, piece: str) -> list[int]:
+    def _merge(self, piece: str) -> list[int]:
         return [t.id for t in self._model.tokenize(self._spell(piece.encode()))]
 
-    def _tiktoken_merge(self) -> Callable[[str], list[int]]:
+    def _tiktoken_encode(self) -> Callable[[str], list[int]]:
         import tiktoken
 
         # Token ids rise in the order of the merges, so they serve as ranks.
@@ -101,6 +103,8 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
+        if self._whole and (len(text) < LONG_TEXT or not LONG_SPACE.search(text)):
+            return np.array(self._whole(text), np.uint32)
         first, *words = text.split(" ")
         if not first or first[-1].isspace():
             return self._encode_spaced([first, *words])

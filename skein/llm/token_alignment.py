@@ -118,7 +118,8 @@ class TokenizerPair:
         self._sizes_a = np.array([len(table.get(i, b"")) for i in range(max(table) + 1)])
         self._sizes_b = np.array(list(map(len, self._spelled)))
         # Ids as text: followed by a comma, or by the sign that ends their side of a group.
-        self._names = [f"{i}{sign}" for count, signs in ((len(self._sizes_a), ",|"), (len(self._sizes_b), ",;")) for sign in signs for i in range(count)]
+        names = [f"{i}{sign}" for count, signs in ((len(self._sizes_a), ",|"), (len(self._sizes_b), ",;")) for sign in signs for i in range(count)]
+        self._names = np.array(names, "S").reshape(-1, 1).view(np.uint8)
 
     def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of both tokenizers and, for each group, the number of ids up to its end.
@@ -144,7 +145,8 @@ class TokenizerPair:
             last[ends - 1] = 1
             group = np.cumsum(last) - last
             names[np.arange(len(ids)) + others[group]] = ids + base + last * len(self._sizes_b if base else self._sizes_a)
-        return "".join(map(self._names.__getitem__, names.tolist()))[:-1]
+        written = self._names[names]
+        return written[written > 0].tobytes()[:-1].decode()
 
 
 @cache

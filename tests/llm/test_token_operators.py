@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from skein.llm.byte_bpe import ByteTokenizer
 from skein.llm.hard_negatives import hard_negatives
 from skein.llm.merge_automaton import AutomatonTokenizer, MergeAutomaton, decode_ids, encode_texts
 from skein.llm.token_alignment import align_texts, common_ends, link_statistics
@@ -82,6 +83,14 @@ def test_ids_and_texts_equal_the_library(docs, codec):
     assert AutomatonTokenizer(BYTE_PATH, added=False).encode("<|endoftext|>") != codec.encode("<|endoftext|>")
 
 
+def test_whole_texts_have_the_ids_of_their_words():
+    plain, fast = (ByteTokenizer(BYTE_PATH, fast) for fast in (False, True))
+    for text in [*(text or "" for _, text in odd_texts()), "new words, every one", "a" + " " * 120_000 + "b"]:
+        assert fast.encode(text).tolist() == plain.encode(text).tolist()
+    # Only the text with very long white space went word by word.
+    assert len(fast._words) <= 1
+
+
 def test_common_ends():
     rng = random.Random(3)
     for _ in range(2000):
