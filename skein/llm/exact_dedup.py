@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skein.config import load
 from skein.llm.workspace import Workspace, ascii_lower, free_name, one_row_each, row_identity
+from skein.operators.relational import join_broadcast
 
 
 def md5_key(text: Column) -> Column:
@@ -48,7 +49,7 @@ def exact_groups(
     rows = work.store("rows", texts.select("id", "key", F.sha2("body", 256).alias("sha")))
     shared = work.store("shared", rows.groupBy("key").count().where("count > 1").select("key"))
     compared = (
-        texts.join(shared, "key", "left_semi")
+        join_broadcast(texts, shared, "key", "left_semi")
         .groupBy("key", "body")
         .agg(pick("id").alias("keep_id"), F.count("*").alias("size"))
         .select("key", F.sha2("body", 256).alias("sha"), "keep_id", "size")

@@ -37,3 +37,17 @@ def test_one_row_of_every_near_duplicate_group_stays(spark):
     left = without_near_copies(docs)
     want = [(5, "a b c d"), (5, "other words stand here"), (7, "seven"), (None, "no id"), (3, None), (11, LONG), (11, OTHER)]
     assert left.columns == docs.columns and kept(left) == sorted(want, key=str)
+
+
+def test_texts_stay_in_their_tasks(spark):
+    """Dropping a few copies moves no text between tasks, whatever size Spark broadcasts by itself."""
+    rows = [(i, f"text {i % 900}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        left = without_exact_copies(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 900 and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
