@@ -23,6 +23,36 @@ def test_scores_are_the_same_in_every_run(spark):
     assert all(abs(scores[0][i] - scores[1][i]) < 1e-6 for i in scores[0])
 
 
+def test_word_order_counts(spark):
+    """Texts in the order of the training texts are likelier than the same words reversed."""
+    rng = random.Random(4)
+    after = {f"w{i}": [f"w{rng.randrange(60)}" for _ in range(3)] for i in range(60)}
+    rows = []
+    for i in range(200):
+        words = ["w1"]
+        while len(words) < 40:
+            words.append(rng.choice(after[words[-1]]))
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(reversed(words)))]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id >= 1000 or doc_id % 10 = 0"))
+    scores = {r.doc_id: r.score for r in scored.collect()}
+    assert all(scores[i] > scores[1000 + i] + 10 for i in range(0, 200, 10))
+
+
+def test_probabilities_after_a_word_sum_to_one(spark):
+    """The matrix of probabilities of every word after every other has the greatest eigenvalue 1.
+
+    A text's score is the product of its words' probabilities from one end to the next.
+    Those of one or two words give the matrix up to a scaling that keeps its eigenvalues.
+    """
+    words = ["", "a", "b", "c", "d", "never"]
+    train = ["a b a b a c", "b a a b c", "c c a b", "d a b", ""] * 5
+    texts = train + [f"{x} {y}".strip() for x in words for y in words]
+    scored = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") >= len(train))
+    chance = {texts[r.doc_id]: 10**r.score for r in scored.collect()}
+    matrix = [[chance[x] if not y else chance[f"{x} {y}".strip()] / chance[y] for y in words] for x in words]
+    assert abs(max(np.linalg.eigvals(matrix).real) - 1) < 1e-9
+
+
 def test_tables_follow_the_expected_number():
     """Twenty thousand restaurants of ten customers against the average computed step by step."""
     tables = seated(np.full(20_000, 10), np.full(20_000, 0.7), 0.5, np.arange(20_000, dtype=np.uint64) << np.uint64(20))
