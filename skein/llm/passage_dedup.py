@@ -36,6 +36,14 @@ REMEMBERED = 500_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, each worked out when it is first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of a text's seeds, given its words' 64-bit hashes.
 
@@ -50,8 +58,13 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, n))
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    # The first smallest hash of every window, from those of two windows half as wide.
+    least, at, width = hashes, np.arange(n), 1
+    while width < min(WINDOW, n):
+        step = min(width, min(WINDOW, n) - width)
+        at = np.where(least[step:] < least[:-step], at[step:], at[:-step])
+        least, width = hashes[at], width + step
+    at = at[np.concatenate([[True], at[1:] != at[:-1]])]
     return hashes[at].view(np.int64), at.astype(np.int32)
 
 
@@ -185,15 +198,16 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
     shingles_a, shingles_b = _shingles(a), _shingles(b)
     held = lambda shingles, start, stop: set(shingles[start : max(start, stop - SHINGLE_WORDS + 1)].tolist())
     # A shared shingle adds to the score what keeps a sum of zero at the wanted similarity.
-    gaps, cuts = np.zeros(len(runs)), [0]
-    for i in range(1, len(runs)):
-        own = held(shingles_a, x[i - 1] + n[i - 1] - SHINGLE_WORDS + 1, x[i] + SHINGLE_WORDS - 1)
-        other = held(shingles_b, y[i - 1] + n[i - 1] - SHINGLE_WORDS + 1, y[i] + SHINGLE_WORDS - 1)
+    gaps, cuts = [0.0], [0]
+    ends = zip((x + n).tolist(), (y + n).tolist(), x[1:].tolist(), y[1:].tolist())
+    for i, (a_end, b_end, a_next, b_next) in enumerate(ends, 1):
+        own = held(shingles_a, a_end - SHINGLE_WORDS + 1, a_next + SHINGLE_WORDS - 1)
+        other = held(shingles_b, b_end - SHINGLE_WORDS + 1, b_next + SHINGLE_WORDS - 1)
         both = len(own & other)
-        gaps[i] = (1 + similarity) * both - similarity * (len(own) + len(other))
-        apart = max(x[i] - x[i - 1] - n[i - 1], y[i] - y[i - 1] - n[i - 1])
-        if apart >= words and 2 * both < max(len(own), len(other)):
+        gaps.append((1 + similarity) * both - similarity * (len(own) + len(other)))
+        if max(a_next - a_end, b_next - b_end) >= words and 2 * both < max(len(own), len(other)):
             cuts.append(i)
+    gaps = np.array(gaps)
     gains = (1 - similarity) * (n - SHINGLE_WORDS + 1)
     after = np.cumsum(gains + gaps)
     before = after - gains
@@ -212,7 +226,8 @@ def aligned(a: np.ndarray, b: np.ndarray, stretches: list[tuple[int, int, int]],
         first, last = int(first[last]), low + last
         a_from, a_to, b_from, b_to = (int(v) for v in (x[first], x[last] + n[last], y[first], y[last] + n[last]))
         own, other = held(shingles_a, a_from, a_to), held(shingles_b, b_from, b_to)
-        alike = len(own & other) / max(1, len(own | other))
+        both = len(own & other)
+        alike = both / max(1, len(own) + len(other) - both)
         if alike >= similarity:
             found.append((a_from, a_to, b_from, b_to, alike))
             parts += [(low, first), (last + 1, high)]
@@ -253,19 +268,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = source.schema["id"].dataType.simpleString()
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         for batch in batches:
             codes, hashes, places = [], [], []
             for text in batch.column(1):
                 tokens = (text.as_py() or "").encode().lower().split()
-                found = list(map(known.get, tokens))
-                if None in found:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    for i, value in enumerate(found):
-                        if value is None:
-                            found[i] = known[tokens[i]] = xxhash.xxh64_intdigest(tokens[i])
-                values = np.array(found, np.uint64)
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                values = np.array(list(map(known.__getitem__, tokens)), np.uint64)
                 picked, at = seeds(values)
                 codes.append((values >> np.uint64(48)).astype("<u2").tobytes())
                 hashes.append(picked)

@@ -1,14 +1,17 @@
-"""What the training-data operators write to disk.
+"""What the training-data operators write to disk and how long their inner steps take.
 
 All texts here are made up for the tests.
 """
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from skein.llm.language_model import paired, score_texts
+from skein.llm.passage_dedup import SEED_WORDS, WINDOW, seeds
 from skein.llm.workspace import Workspace
 
 
@@ -26,3 +29,19 @@ def test_pairs_of_few_and_of_many_words():
         before, word, pair_of = paired(tokens)
         assert (before[pair_of] == np.roll(tokens, 1)).all() and (word[pair_of] == tokens).all()
         assert len(set(zip(before.tolist(), word.tolist()))) == len(word)
+
+
+def test_seeds_are_found_faster_than_window_by_window():
+    words = np.random.default_rng(2).integers(0, 2**63, 200_000).astype(np.uint64)
+    hashes = np.random.default_rng(3).integers(0, 2**63, len(words) - SEED_WORDS + 1).astype(np.uint64)
+
+    def seconds(run) -> float:
+        times = []
+        for _ in range(5):
+            start = time.process_time()
+            run()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    each_window = lambda: np.unique(np.lib.stride_tricks.sliding_window_view(hashes, WINDOW).argmin(axis=1) + np.arange(len(hashes) - WINDOW + 1))
+    assert seconds(lambda: seeds(words)) < seconds(each_window)
