@@ -1,11 +1,9 @@
 """Aligns the tokens of two tokenizers over the same texts and counts which tokens meet.
 
 Both tokenizers cut a text's bytes, so their tokens are compared by the byte offsets
-at which they end. Where a token of each ends, a group of tokens ends. Tokenizers agree
-over long stretches, shifted against each other by the tokens that one of them had more
-of before. Such a stretch lies on a diagonal: slices of both lists of ends are compared
-at the current shift, in steps that double while they are equal and halve at the end.
-Only the irregular groups between stretches are walked token by token.
+at which they end. Where a token of each ends, a group of tokens ends. Each tokenizer
+marks its ends on a line as long as the text, and the other one's ends are looked up
+there, all at once.
 
 Two tokens are linked where they share a group. How many texts link them is counted
 over the whole corpus. Texts are taken in blocks, so a pair that nearly every text
@@ -38,42 +36,26 @@ LARGE_GROUP = 1024
 STATISTICS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def common_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the groups end: for each, the number of tokens of either list up to its end.
 
     ``first`` and ``second`` are rising byte offsets that end alike.
     """
-    ends_a, ends_b = [], []
-    a = b = 0
-    stop = len(first)
-    first, second = [*first, -1], [*second, -2]  # so that no stretch runs past the end
-    while a < stop:
-        if first[a] == second[b]:
-            start, shift, step = a, b - a, 1
-            a += 1
-            while first[a : a + step] == second[a + shift : a + shift + step]:
-                a += step
-                step *= 2
-            while step > 1:
-                step //= 2
-                if first[a : a + step] == second[a + shift : a + shift + step]:
-                    a += step
-            b = a + shift
-            ends_a += range(start + 1, a + 1)
-            ends_b += range(start + shift + 1, b + 1)
-        else:
-            x, y = first[a], second[b]
-            while x != y:
-                if x < y:
-                    a += 1
-                    x = first[a]
-                else:
-                    b += 1
-                    y = second[b]
-            a, b = a + 1, b + 1
-            ends_a.append(a)
-            ends_b.append(b)
-    return ends_a, ends_b
+    if not len(first):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def met(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+        line = np.zeros(ends[-1] + 1, bool)
+        line[others] = True
+        return np.flatnonzero(line[ends]) + 1
+
+    return met(first, second), met(second, first)
+
+
+def common_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+    """As :func:`shared_ends`, from lists to lists."""
+    ends_a, ends_b = shared_ends(np.array(first, np.int64), np.array(second, np.int64))
+    return ends_a.tolist(), ends_b.tolist()
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,8 +103,8 @@ class TokenizerPair:
         names = [f"{i}{sign}" for count, signs in ((len(self._sizes_a), ",|"), (len(self._sizes_b), ",;")) for sign in signs for i in range(count)]
         self._names = np.array(names, "S").reshape(-1, 1).view(np.uint8)
 
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of both tokenizers and, for each group, the number of ids up to its end.
+    def cut(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers and the byte offsets at which the tokens of each end.
 
         All are empty for a null or empty text, and for one that either tokenizer
         changes, because its tokens then don't cut the same bytes.
@@ -134,8 +116,12 @@ class TokenizerPair:
         if b"".join(map(self._spelled.__getitem__, pieces)) != b" " + text.encode():
             return nothing
         a, b = self._bytes.encode(" " + text).astype(np.int64), np.array(pieces, np.int64)
-        ends = common_ends(np.cumsum(self._sizes_a[a]).tolist(), np.cumsum(self._sizes_b[b]).tolist())
-        return a, b, *(np.array(x, np.int64) for x in ends)
+        return a, b, np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+
+    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of both tokenizers and, for each group, the number of ids up to its end."""
+        a, b, *ends = self.cut(text)
+        return a, b, *shared_ends(*ends)
 
     def spell(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> str:
         """Groups as text: the ids of both sides in order, like ``12,7|30;5|8,9``."""
@@ -170,8 +156,8 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = [pair.align(text.as_py()) for text in part.column(1)]
-                groups = [[{"a_end": x, "b_end": y} for x, y in zip(*ends)] for _, _, *ends in found]
+                found = [pair.cut(text.as_py()) for text in part.column(1)]
+                groups = [[{"a_end": x, "b_end": y} for x, y in zip(*common_ends(*ends))] for _, _, *ends in found]
                 ids = (pa.array([f[i].astype(np.int32) for f in found], pa.list_(pa.int32())) for i in (0, 1))
                 yield pa.RecordBatch.from_arrays([part.column(0), *ids, pa.array(groups, group)], [id_col, "a_ids", "b_ids", "groups"])
 
