@@ -8,9 +8,11 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
-from skein.llm.language_model import paired, score_texts
+from skein.llm.language_model import different_pairs, pair_keys, paired, score_texts
 from skein.llm.passage_dedup import SEED_WORDS, WINDOW, seeds
 from skein.llm.token_alignment import shared_ends
 from skein.llm.workspace import Workspace
@@ -60,3 +62,20 @@ def test_shared_ends_are_found_faster_than_one_by_one():
 
     assert [ends.tolist() for ends in shared_ends(first, second)] == one_by_one()
     assert seconds(lambda: shared_ends(first, second)) < seconds(one_by_one)
+
+
+def test_pairs_alone_are_found_faster_than_with_their_places():
+    for top in (3, 2**30):
+        tokens = np.random.default_rng(5).choice([0, 1, 2, top], 500_000).astype("<u4")
+        found = different_pairs(tokens)
+        assert all((x == y).all() for x, y in zip(found, paired(tokens), strict=False))
+        assert seconds(lambda: different_pairs(tokens)) < seconds(lambda: paired(tokens))
+
+
+def test_words_are_hashed_faster_than_they_become_a_list():
+    words = pa.array([b"word %d" % i for i in range(100_000)])
+    at = np.arange(2)
+    names = [xxhash.xxh64_intdigest(w.as_py()) for w in words[:2]]
+    mixed = [n * 0x9E3779B97F4A7C15 % 2**64 for n in names]
+    assert pair_keys(words[:2], at, at).tolist() == [((m ^ m >> 29) + n) % 2**64 for m, n in zip(mixed, names)]
+    assert seconds(lambda: pair_keys(words, at, at)) < seconds(lambda: [w.as_py() for w in words])
